@@ -46,12 +46,13 @@ def order_summaries(orders: DataFrame, lines: DataFrame) -> DataFrame:
             .select(*ORDER_COLUMNS, F.coalesce(F.col("item_count"), F.lit(0)).cast("bigint").alias("item_count")))
 
 
-ORDER_PAGE_ORDER = [F.col("created_at").desc(), F.col("id").asc()]
+def order_page_order() -> list:
+    return [F.col("created_at").desc(), F.col("id").asc()]
 
 
 def order_page(summaries: DataFrame, page: int = 0, size: int = DEFAULT_ORDER_PAGE) -> DataFrame:
     """Newest first, ties by id; a bounded top-k, never a full sort."""
-    paged = top_page(summaries, ORDER_PAGE_ORDER, page, size)
+    paged = top_page(summaries, order_page_order(), page, size)
     return paged.select("position", *ORDER_COLUMNS, "item_count")
 
 
