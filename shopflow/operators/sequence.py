@@ -13,13 +13,11 @@ a running sum over the remaining candidates, every request before the first
 overflow fits; the first overflow is refused, the capacity left is smaller
 than that request, and every later request larger than the capacity left can
 never fit.  Each round is a distributed prefix sum; keys with few candidates
-left finish in a vectorised per-key fold.
+left finish in a bounded per-key fold on the JVM.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,65 +42,63 @@ def exclusive_prefix_sum(df: DataFrame, key: str, order: str, value: str, out: s
             .drop("_bucket", "_boff"))
 
 
-def _greedy_fold(group: pd.DataFrame) -> pd.DataFrame:
-    """Exact in-order, all-or-nothing allocation for one key (vectorised)."""
-    group = group.sort_values("seq", kind="stable")
-    seq = group["seq"].to_numpy()
-    qty = group["quantity"].to_numpy().astype(np.int64)
-    cap = int(group["cap"].iloc[0])
-    taken = np.zeros(len(seq), dtype=bool)
-    start = 0
-    while start < len(seq) and cap > 0:
-        idx = np.nonzero(qty[start:] <= cap)[0] + start
-        if len(idx) == 0:
-            break
-        running = np.cumsum(qty[idx])
-        fit = int(np.searchsorted(running, cap, side="right"))
-        taken[idx[:fit]] = True
-        if fit == len(idx):
-            break
-        cap -= int(running[fit - 1]) if fit else 0
-        start = int(idx[fit]) + 1
-    return pd.DataFrame({"seq": seq[taken]})
+def fold_in_order(rows: DataFrame, key: str) -> DataFrame:
+    """Exact in-order, all-or-nothing allocation for keys with few candidates.
+
+    ``rows``: ``key, seq, quantity, cap``.  Each key's candidates are
+    gathered into one sorted array (callers bound its length) and folded
+    with the ``aggregate`` higher-order function, on the JVM.  The fold
+    carries the capacity left and appends only the requests it serves.
+    """
+    grouped = rows.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("seq", "quantity"))).alias("_asks"),
+        F.first("cap").alias("_cap"))
+    start = F.struct(F.col("_cap").alias("cap"), F.array().cast("array<bigint>").alias("taken"))
+
+    def step(acc, ask):
+        fits = ask["quantity"] <= acc["cap"]
+        return F.when(fits, F.struct((acc["cap"] - ask["quantity"]).alias("cap"),
+                                     F.concat(acc["taken"], F.array(ask["seq"])).alias("taken"))
+                      ).otherwise(acc)
+
+    served = grouped.select(key, F.explode(F.aggregate("_asks", start, step)["taken"]).alias("seq"))
+    return served.join(rows.select(key, "seq", "quantity"), [key, "seq"])
 
 
 def allocate_in_order(candidates: DataFrame, capacity: DataFrame, key: str = "sku",
-                      max_rounds: int = 8, fold_limit: int = 200_000,
-                      bucket: int = DEFAULT_BUCKET) -> DataFrame:
+                      fold_limit: int = 10_000, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """Return ``key, seq, quantity`` of the candidates that get their quantity.
 
     ``candidates``: ``key, seq, quantity`` (quantity > 0) of requests that
     would take stock if enough is left.  ``capacity``: ``key, cap``, one row
-    per key.  Rounds stop when no key is left; keys with at most
-    ``fold_limit`` candidates left (or all keys after ``max_rounds``) are
-    finished exactly by ``_greedy_fold``.  Each round is checkpointed to the
-    shared folder so later rounds do not recompute earlier ones.
+    per key.  The first round is a distributed prefix over all keys; it
+    settles every key whose demand fits and the bulk of every hot key.  In
+    later rounds, keys with at most ``fold_limit`` candidates left finish in
+    ``fold_in_order``; larger ones take another distributed round.  Every
+    round settles a key or strictly lowers its capacity, so the loop ends.
+    Round state is checkpointed to the shared folder, so no round recomputes
+    an earlier one.
     """
     spark = candidates.sparkSession
     shared_root(spark)
+    rows = candidates.select(key, "seq", "quantity").checkpoint()
     state = capacity.select(key, F.col("cap").cast("bigint").alias("cap"),
                             F.lit(-1).cast("bigint").alias("after"))
-    rows = candidates.select(key, "seq", "quantity")
     taken_parts = []
-    for round_no in range(max_rounds + 1):
+    first_round = True
+    while True:
         open_rows = (rows.join(state, key)
                      .filter((F.col("seq") > F.col("after")) & (F.col("quantity") <= F.col("cap")))
                      .select(key, "seq", "quantity", "cap"))
-        last_round = round_no == max_rounds
-        if round_no == 0:
-            # The first round is always a distributed prefix: it settles every
-            # key whose demand fits, and the bulk of every hot key.
-            work = open_rows
-        else:
+        work = open_rows
+        if not first_round:
             counts = open_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            big = counts.filter(F.lit(not last_round) & (F.col("_n") > fold_limit)).select(key)
-            small_rows = open_rows.join(big, key, "left_anti")
-            folded = (small_rows.groupBy(key).applyInPandas(_greedy_fold, "seq bigint")
-                      .join(small_rows.select(key, "seq", "quantity"), "seq"))
-            taken_parts.append(folded.select(key, "seq", "quantity").checkpoint())
+            big = counts.filter(F.col("_n") > fold_limit).select(key).checkpoint()
+            taken_parts.append(fold_in_order(open_rows.join(big, key, "left_anti"), key))
+            if big.isEmpty():
+                break
             work = open_rows.join(big, key, "left_semi")
-        if last_round:
-            break
+        first_round = False
         pref = exclusive_prefix_sum(work, key, "seq", "quantity", "_before", bucket).checkpoint()
         fits = F.col("_before") + F.col("quantity") <= F.col("cap")
         taken_parts.append(pref.filter(fits).select(key, "seq", "quantity"))
