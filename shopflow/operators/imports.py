@@ -308,6 +308,10 @@ class ImportRun(NamedTuple):
     outbox: DataFrame
     audit: DataFrame
     rejects: DataFrame
+    changed_products: DataFrame
+    new_errors: DataFrame
+    new_events: DataFrame
+    changed_jobs: DataFrame
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:
@@ -316,20 +320,23 @@ def max_id(df: DataFrame, column: str = "id") -> int:
 
 
 def run_import(jobs: DataFrame, feed_rows: DataFrame, products: DataFrame, errors: DataFrame,
-               outbox: DataFrame) -> ImportRun:
+               outbox: DataFrame, id_bases: tuple[int, int, int] | None = None) -> ImportRun:
     """Import every PENDING and PROCESSING job from its feed records.
 
-    Returns the per-job summary and the new contents of every table the
-    import writes: catalog, import errors, jobs, outbox and the audit log.
+    Returns the per-job summary, the new contents of every table the import
+    writes (catalog, import errors, jobs, outbox, audit log) and the new or
+    changed rows alone.  ``id_bases`` (products, errors, outbox) default to
+    the largest stored ids; new ids are a base plus the record's ``seq``.
     """
+    product_base, error_base, outbox_base = id_bases or (max_id(products), max_id(errors), max_id(outbox))
     todo = running_jobs(jobs).select(F.col("id").alias("import_job_id"))
     feed = feed_rows.join(todo, "import_job_id", "left_semi")
     screened = screen_feed(feed, products)
     rejects = import_rejects(screened.new_rejects, errors)
     counters = import_counters(jobs, feed, rejects)
-    events = product_imported_events(screened.accepted, max_id(outbox))
-    new_products = product_upsert(products, screened.accepted, max_id(products))
-    new_errors = errors.unionByName(reject_records(rejects, screened.new_rejects, max_id(errors)))
+    events = product_imported_events(screened.accepted, outbox_base)
+    new_products = product_upsert(products, screened.accepted, product_base)
+    fresh_errors = reject_records(rejects, screened.new_rejects, error_base)
     new_jobs = complete_jobs(jobs, counters, feed)
     emitted = events.groupBy("import_job_id").agg(F.count(F.lit(1)).alias("events"))
     summary = (counters.join(emitted, "import_job_id", "left")
@@ -337,6 +344,10 @@ def run_import(jobs: DataFrame, feed_rows: DataFrame, products: DataFrame, error
                        "accepted_rows", "rejected_rows",
                        F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")))
     audit = import_audit_log(new_jobs.join(todo.withColumnRenamed("import_job_id", "id"), "id", "left_semi"))
-    return ImportRun(summary=summary, products=new_products, errors=new_errors, jobs=new_jobs,
-                     outbox=outbox.unionByName(events.drop("import_job_id")), audit=audit,
-                     rejects=rejects)
+    touched = screened.accepted.select("sku").distinct()
+    return ImportRun(summary=summary, products=new_products, errors=errors.unionByName(fresh_errors),
+                     jobs=new_jobs, outbox=outbox.unionByName(events.drop("import_job_id")), audit=audit,
+                     rejects=rejects, changed_products=new_products.join(touched, "sku", "left_semi"),
+                     new_errors=fresh_errors, new_events=events.drop("import_job_id"),
+                     changed_jobs=new_jobs.join(todo.withColumnRenamed("import_job_id", "id"), "id",
+                                                "left_semi"))
