@@ -123,3 +123,14 @@ def catalog_change_apply(spark: SparkSession, root: str, out_dir: str | None = N
     """Apply every create, edit and delete request in arrival order; writes the catalog."""
     outcomes = _apply_changes(spark, root, "catalog-changes", ("create", "edit", "delete"), out_dir)
     return outcomes.select("seq", "action", "sku", "outcome", "version_after")
+
+
+# Reference SQL (DuckDB dialect) for the search jobs with default parameters:
+# text ' de_k ' (a pattern: '_' matches one character), category 'Home & Office'.
+PRODUCT_SEARCH_SQL = """
+SELECT * FROM products
+WHERE deleted_at IS NULL AND category = 'HOME_AND_OFFICE'
+  AND (name ILIKE '%de_k%' OR coalesce(description ILIKE '%de_k%', false))
+"""
+
+PRODUCT_SEARCH_COUNT_SQL = "SELECT count(*) AS total FROM (" + PRODUCT_SEARCH_SQL + ")"

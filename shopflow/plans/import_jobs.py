@@ -101,3 +101,19 @@ def import_request_triage(spark: SparkSession, root: str, out_dir: str | None =
                       "decisions")
     store(spark, decisions.filter(F.col("decision") == "poison"), out, "poison")
     return decisions
+
+
+# Reference SQL (DuckDB dialect) for the audit log of claimed jobs.
+IMPORT_AUDIT_LOG_SQL = """
+SELECT id AS import_job_id, 'processing_started' AS event, CAST(NULL AS VARCHAR) AS result,
+       original_filename, CAST(NULL AS INTEGER) AS total, CAST(NULL AS INTEGER) AS accepted,
+       CAST(NULL AS INTEGER) AS rejected, CAST(NULL AS TIMESTAMPTZ) AS at
+FROM import_jobs WHERE status IN ('PROCESSING', 'COMPLETED', 'FAILED')
+UNION ALL
+SELECT id, 'processing_finished', status, original_filename,
+       CASE WHEN status = 'COMPLETED' THEN total_rows END,
+       CASE WHEN status = 'COMPLETED' THEN accepted_rows END,
+       CASE WHEN status = 'COMPLETED' THEN rejected_rows END,
+       completed_at
+FROM import_jobs WHERE status IN ('COMPLETED', 'FAILED')
+"""

@@ -72,3 +72,50 @@ def order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed totals with broken-order flags."""
     orders, lines = tables(spark, root, "shop_orders", "order_lines")
     return ops.order_totals(orders, lines)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the jobs above return with their default parameters.
+ORDER_COUNT_SQL = """
+SELECT count(*) AS total FROM shop_orders WHERE status = 'REJECTED'
+"""
+
+ORDER_FILTER_SQL = """
+SELECT id, status, total_amount, payment_token, idempotency_key, created_at
+FROM shop_orders WHERE status = 'CONFIRMED'
+"""
+
+ORDER_SUMMARIES_SQL = """
+SELECT o.id, o.status, o.total_amount, o.payment_token, o.idempotency_key, o.created_at,
+       (SELECT count(*) FROM order_lines l WHERE l.order_id = o.id) AS item_count
+FROM shop_orders o
+"""
+
+ORDER_PAGE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, id) - 60 AS INTEGER) AS position, *
+FROM (""" + ORDER_SUMMARIES_SQL + """) s
+ORDER BY created_at DESC, id LIMIT 20 OFFSET 60
+"""
+
+ORDER_TOTALS_SQL = """
+WITH sums AS (
+  SELECT order_id, sum(unit_price * quantity) AS s, bool_or(quantity <= 0) AS bad, count(*) AS n
+  FROM order_lines GROUP BY order_id)
+SELECT o.id, o.total_amount,
+       CAST(coalesce(s.s, 0) AS DECIMAL(12,2)) AS computed_total,
+       s.n IS NULL AS empty_order,
+       coalesce(s.bad, false) AS bad_quantity,
+       CAST(coalesce(s.s, 0) AS DECIMAL(12,2)) <> o.total_amount AS total_mismatch,
+       s.n IS NOT NULL AND NOT coalesce(s.bad, false)
+         AND CAST(coalesce(s.s, 0) AS DECIMAL(12,2)) = o.total_amount AS ok
+FROM shop_orders o LEFT JOIN sums s ON s.order_id = o.id
+"""
+
+ORDER_DETAIL_SQL = """
+SELECT l.order_id, l.id AS line_id, o.status AS order_status, l.product_sku,
+       coalesce(p.name, l.product_sku) AS product_name, l.quantity, l.unit_price,
+       CAST(l.unit_price * l.quantity AS DECIMAL(12,2)) AS subtotal
+FROM order_lines l
+JOIN shop_orders o ON o.id = l.order_id
+LEFT JOIN products p ON p.sku = l.product_sku AND p.deleted_at IS NULL
+"""

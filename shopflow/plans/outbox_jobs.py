@@ -46,3 +46,29 @@ def outbox_apply_attempts(spark: SparkSession, root: str, out_dir: str | None =
     outbox, attempts = tables(spark, root, "outbox_events", "delivery_attempts")
     return store(spark, ob.outbox_apply_attempts(outbox, attempts),
                  output_dir(spark, "outbox-attempts", out_dir), "outbox_events")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above with default parameters.
+OUTBOX_PENDING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at, id) AS INTEGER) AS position, *
+FROM outbox_events WHERE status = 'PENDING'
+ORDER BY created_at, id LIMIT 100
+"""
+
+OUTBOX_ROUTE_SQL = """
+SELECT id, event_type, topic, status, retry_count, routed FROM (
+  SELECT id, event_type,
+         CASE event_type WHEN 'ProductImported' THEN 'product-imported'
+                         WHEN 'OrderPlaced' THEN 'order-placed'
+                         WHEN 'ImportRequested' THEN 'import-requested' END AS topic
+  FROM outbox_events) e,
+LATERAL (SELECT CASE WHEN topic IS NOT NULL THEN 'PENDING' END AS status,
+                CASE WHEN topic IS NOT NULL THEN 0 END AS retry_count,
+                topic IS NOT NULL AS routed)
+"""
+
+OUTBOX_HISTORY_SQL = """
+SELECT *, CAST(row_number() OVER (PARTITION BY aggregate_type, aggregate_id
+                                  ORDER BY created_at, id) AS INTEGER) AS position
+FROM outbox_events WHERE aggregate_type = 'product'
+"""

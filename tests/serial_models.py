@@ -128,3 +128,107 @@ def serial_checkout(purchases, payments, products, keys, orders):
             key_state[key] = [fp, "COMPLETED", json.dumps({"orderId": oid})]
             out[r["seq"]] = ("CONFIRMED", False, oid)
     return out, stock, version
+
+
+NUMBER_RE = re.compile(r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?")
+INTEGER_RE = re.compile(r"[+-]?\d+")
+LABELS = ["Accessories", "Beauty", "Books", "Clothing", "Electronics", "Food & Beverage", "Footwear",
+          "Games", "Gifts", "Health", "Home & Office", "Kitchen", "Misc", "Outdoors", "Pets", "Sports",
+          "Stationery", "Tools"]
+CODES = {label.lower(): label.upper().replace(" & ", "_AND_") for label in LABELS}
+
+
+def parse_number(text):
+    """(is a non-negative number, exact value) of trimmed text."""
+    if text is None or not NUMBER_RE.fullmatch(text):
+        return False, None
+    value = Decimal(text)
+    return value >= 0, value
+
+
+def form_fields(r, check_version: bool):
+    """Typed values and the set of failing fields of one product form."""
+    from decimal import ROUND_HALF_UP
+    fails = []
+    sku = trim(r["sku"])
+    name = trim(r["name"])
+    category = CODES.get((trim(r["category"]) or "\x00").lower())
+    ok_price, price = parse_number(trim(None if r["price"] is None else r["price"].replace("$", "").replace(",", "")))
+    ok_weight, weight = parse_number(trim(r["weight_kg"]))
+    stock_text = trim(r["stock"])
+    stock = int(stock_text) if stock_text is not None and INTEGER_RE.fullmatch(stock_text) else None
+    if not valid_sku(sku):
+        fails.append("sku")
+    if not name:
+        fails.append("name")
+    if category is None:
+        fails.append("category")
+    price2 = price.quantize(Decimal("0.01"), ROUND_HALF_UP) if ok_price else None
+    if not ok_price:
+        fails.append("price")
+    if stock is None or not 0 <= stock <= 2 ** 31 - 1:
+        fails.append("stock")
+    if not ok_weight:
+        fails.append("weight")
+    version = None
+    if check_version:
+        v = trim(r["version"])
+        version = int(v) if v is not None and INTEGER_RE.fullmatch(v) else None
+        if version is not None and not 0 <= version <= 2 ** 63 - 1:
+            version = None
+    zero = ok_price and price2 == 0
+    weight3 = weight.quantize(Decimal("0.001"), ROUND_HALF_UP) if ok_weight else None
+    out_of_range = ((name is not None and len(name) > 255) or (ok_price and price2 >= 10 ** 10)
+                    or (ok_weight and weight3 >= 10 ** 6))
+    values = (name, trim(r["description"]) or "", category, price2, stock, weight3)
+    return sku, fails, zero, out_of_range, version, values
+
+
+def serial_catalog_changes(products, changes):
+    """Outcome and version_after per change request, applied in seq order."""
+    state = {}
+    for p in records(products):
+        values = (p["name"], p["description"] or "", p["category"], Decimal(p["price"]), int(p["stock"]),
+                  Decimal(p["weight_kg"]))
+        state[p["sku"]] = {"live": p["deleted_at"] is None, "version": int(p["version"]), "values": values}
+    out = {}
+    for r in sorted(records(changes), key=lambda r: r["seq"]):
+        action = r["action"]
+        if action == "delete":
+            sku = trim(r["sku"])
+            if not valid_sku(sku) or sku not in state or not state[sku]["live"]:
+                out[r["seq"]] = ("NOT_FOUND", None)
+            else:
+                state[sku]["live"] = False
+                state[sku]["version"] += 1
+                out[r["seq"]] = ("DELETED", state[sku]["version"])
+            continue
+        if action not in ("create", "edit"):
+            out[r["seq"]] = ("INVALID", None)
+            continue
+        sku, fails, zero, oor, version, values = form_fields(r, action == "edit")
+        if action == "create":
+            if fails or (zero and not fails) or (oor and not fails and not zero):
+                out[r["seq"]] = ("INVALID", None)
+            elif sku in state:
+                out[r["seq"]] = ("DUPLICATE_SKU", None)
+            else:
+                state[sku] = {"live": True, "version": 0, "values": values}
+                out[r["seq"]] = ("CREATED", 0)
+            continue
+        if "sku" in fails:
+            out[r["seq"]] = ("NOT_FOUND", None)
+        elif fails or (zero and version is not None) or (oor and version is not None):
+            out[r["seq"]] = ("INVALID", None)
+        elif version is None:
+            out[r["seq"]] = ("CONFLICT", None)
+        elif sku not in state or not state[sku]["live"]:
+            out[r["seq"]] = ("NOT_FOUND", None)
+        elif version != state[sku]["version"]:
+            out[r["seq"]] = ("CONFLICT", None)
+        else:
+            if values != state[sku]["values"]:
+                state[sku]["version"] += 1
+                state[sku]["values"] = values
+            out[r["seq"]] = ("EDITED", state[sku]["version"])
+    return out, state
