@@ -31,3 +31,10 @@ def order_id_for_key(trimmed_key: Column) -> Column:
 
 def job_id_for_file(file_reference: Column) -> Column:
     return name_uuid("import-job", file_reference)
+
+
+def next_id(base: int, seq: Column) -> Column:
+    """A new identity value: after every stored id (``base`` is their maximum)
+    and unique per request, since ``seq`` (from 0) is unique.  No global
+    numbering pass or shuffle is needed."""
+    return F.lit(base) + F.lit(1) + seq

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Trim strips every character from U+0000 to U+0020 at both ends.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+EDGE_CHARACTERS = "".join(map(chr, range(0x21)))
 
 # A SKU: 3 to 64 ASCII letters, digits or dashes, not starting with a dash.
 SKU_PATTERN = r"\A[A-Za-z0-9][A-Za-z0-9-]{2,63}\z"
@@ -30,7 +30,7 @@ ZERO_DIGITS = "".join(
 
 def jtrim(c: Column) -> Column:
     """Strip control characters and spaces (U+0000..U+0020) at both ends."""
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    return F.btrim(c, F.lit(EDGE_CHARACTERS))
 
 
 def is_sku(trimmed: Column) -> Column:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.ids import job_id_for_file
+from shopflow.functions.ids import job_id_for_file, next_id
 from shopflow.functions.json import json_string_field, reasons_from_text
 from shopflow.functions.labels import second_label
 from shopflow.functions.text import is_uuid, jtrim
@@ -75,7 +75,7 @@ def reject_records(rejects: DataFrame, new_rejects: DataFrame, id_base: int) ->
     """New rows for the import errors table, ids continuing after ``id_base``."""
     fresh = rejects.filter(~F.col("stored")).join(
         new_rejects.select("import_job_id", "row_number", "seq"), ["import_job_id", "row_number"])
-    return fresh.select((F.lit(id_base) + F.col("seq")).alias("id"), "import_job_id", "row_number",
+    return fresh.select(next_id(id_base, F.col("seq")).alias("id"), "import_job_id", "row_number",
                         "raw_line", F.to_json("reasons").alias("error_reason"))
 
 
@@ -84,7 +84,7 @@ def product_upsert(products: DataFrame, accepted: DataFrame, id_base: int) -> Da
 
     The last row (by ``seq``) supplies the values; every row advances the
     version (existing: ``version + n``, new: ``n - 1``).  New products get id
-    ``id_base + seq`` of their first row, so ids rise with first arrival.
+    ``id_base + 1 + seq`` of their first row, so ids rise with first arrival.
     """
     per_sku = accepted.groupBy("sku").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -96,7 +96,7 @@ def product_upsert(products: DataFrame, accepted: DataFrame, id_base: int) -> Da
     hit = F.col("_n").isNotNull()
     exists = F.col("id").isNotNull()
     return merged.select(
-        F.coalesce(F.col("id"), F.lit(id_base) + F.col("_first_seq")).alias("id"),
+        F.coalesce(F.col("id"), next_id(id_base, F.col("_first_seq"))).alias("id"),
         "sku",
         *[F.when(hit, F.col("_vals." + c)).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
         F.when(hit & exists, F.col("version") + F.col("_n"))
@@ -122,7 +122,7 @@ def import_counters(jobs: DataFrame, feed_rows: DataFrame, rejects: DataFrame) -
 def product_imported_events(accepted: DataFrame, id_base: int) -> DataFrame:
     """One PENDING ProductImported outbox event per accepted row (not per SKU)."""
     return accepted.select(
-        (F.lit(id_base) + F.col("seq")).alias("id"),
+        next_id(id_base, F.col("seq")).alias("id"),
         F.lit("product").alias("aggregate_type"), F.col("sku").alias("aggregate_id"),
         F.lit("ProductImported").alias("event_type"), F.lit("product-imported").alias("topic"),
         F.to_json(F.struct(F.col("sku"), F.col("import_job_id").alias("importJobId"))).alias("payload"),
@@ -326,7 +326,7 @@ def run_import(jobs: DataFrame, feed_rows: DataFrame, products: DataFrame, error
     Returns the per-job summary, the new contents of every table the import
     writes (catalog, import errors, jobs, outbox, audit log) and the new or
     changed rows alone.  ``id_bases`` (products, errors, outbox) default to
-    the largest stored ids; new ids are a base plus the record's ``seq``.
+    the largest stored ids; new ids follow them by the record's ``seq``.
     """
     product_base, error_base, outbox_base = id_bases or (max_id(products), max_id(errors), max_id(outbox))
     todo = running_jobs(jobs).select(F.col("id").alias("import_job_id"))

@@ -182,21 +182,22 @@ def purchase_validate(purchases: DataFrame) -> DataFrame:
     collected, in that order.  SKU, token and key come out trimmed, or null
     when they fail.  Other input columns (``ts``) are carried through.
     """
-    sku = jtrim(F.col("sku"))
-    token = jtrim(F.col("payment_token"))
-    key = jtrim(F.col("idempotency_key"))
-    bad_sku = ~is_sku(sku)
+    extra = [c for c in purchases.columns
+             if c not in ("seq", "sku", "quantity", "payment_token", "idempotency_key")]
+    # Trim each field once; the checks below read the trimmed columns.
+    trimmed = purchases.select("seq", jtrim(F.col("sku")).alias("_sku"), "quantity",
+                               jtrim(F.col("payment_token")).alias("_token"),
+                               jtrim(F.col("idempotency_key")).alias("_key"), *extra)
+    bad_sku = ~is_sku(F.col("_sku"))
     bad_qty = F.coalesce(F.col("quantity") <= 0, F.lit(True))
-    bad_token = F.coalesce(~F.length(token).between(1, 255), F.lit(True))
-    bad_key = F.coalesce(~F.length(key).between(1, 128), F.lit(True))
+    bad_token = F.coalesce(~F.length("_token").between(1, 255), F.lit(True))
+    bad_key = F.coalesce(~F.length("_key").between(1, 128), F.lit(True))
     reasons = F.array_compact(F.array(
         F.when(bad_sku, F.lit("INVALID_SKU")), F.when(bad_qty, F.lit("INVALID_QUANTITY")),
         F.when(bad_token, F.lit("INVALID_TOKEN")), F.when(bad_key, F.lit("INVALID_KEY"))))
-    extra = [c for c in purchases.columns
-             if c not in ("seq", "sku", "quantity", "payment_token", "idempotency_key")]
-    return purchases.select(
-        "seq", F.when(~bad_sku, sku).alias("sku"), "quantity",
-        F.when(~bad_token, token).alias("payment_token"),
-        F.when(~bad_key, key).alias("idempotency_key"),
+    return trimmed.select(
+        "seq", F.when(~bad_sku, F.col("_sku")).alias("sku"), "quantity",
+        F.when(~bad_token, F.col("_token")).alias("payment_token"),
+        F.when(~bad_key, F.col("_key")).alias("idempotency_key"),
         reasons.alias("reasons"), *extra,
     ).withColumn("valid", F.size("reasons") == 0)

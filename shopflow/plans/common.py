@@ -27,3 +27,13 @@ def store(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFr
     path = os.path.join(out_dir, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def append_rows(spark: SparkSession, df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write the rows a job adds to an insert-only table (``out_dir/name``).
+
+    Insert-only tables (keys, orders, order lines, import errors, outbox)
+    are never rewritten: a run stores just its new rows, ready to be
+    appended to the table, so the write grows with the run, not the table.
+    """
+    return store(spark, df, out_dir, name)

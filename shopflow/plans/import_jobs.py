@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.operators import catalog as cat
 from shopflow.operators import imports as imp
 from shopflow.operators.validation import feed_validate as validate_feed
-from shopflow.plans.common import output_dir, store, tables
+from shopflow.plans.common import append_rows, output_dir, store, tables
 
 
 def _running_feed(jobs: DataFrame, feed: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def import_rejects(spark: SparkSession, root: str, out_dir: str | None = None) -
     screened = imp.screen_feed(feed, products)
     out = output_dir(spark, "import-rejects", out_dir)
     rejects = store(spark, imp.import_rejects(screened.new_rejects, errors), out, "rejects")
-    store(spark, errors.unionByName(
-        imp.reject_records(rejects, screened.new_rejects, imp.max_id(errors))), out, "import_errors")
+    append_rows(spark, imp.reject_records(rejects, screened.new_rejects, imp.max_id(errors)), out,
+                "import_errors")
     return rejects
 
 
@@ -61,11 +61,13 @@ def feed_import(spark: SparkSession, root: str, out_dir: str | None = None) -> D
 
 
 def write_import_run(spark: SparkSession, run: imp.ImportRun, out: str) -> None:
-    """Store every table of an import run under ``out``."""
+    """Store an import run under ``out``: whole ``products`` and ``import_jobs``
+    tables, the new rows of ``import_errors`` and ``outbox_events``, the audit
+    records and the per-job summary."""
     store(spark, run.rejects, out, "import_rejects")
     store(spark, run.products, out, "products")
-    store(spark, run.errors, out, "import_errors")
-    store(spark, run.outbox, out, "outbox_events")
+    append_rows(spark, run.new_errors, out, "import_errors")
+    append_rows(spark, run.new_events, out, "outbox_events")
     store(spark, run.jobs, out, "import_jobs")
     store(spark, run.audit, out, "import_audit")
     store(spark, run.summary, out, "import_summary")

@@ -60,5 +60,5 @@ def test_chained_edits_and_recreate(spark):
     final = {r.sku: r for r in result.products.collect()}
     assert final["ELE-001"].name == "Lamp 4" and final["ELE-001"].version == 6
     assert final["ELE-001"].deleted_at == datetime(2026, 2, 1, 0, 0, 5)
-    assert final["NEW-001"].name == "New" and final["NEW-001"].id == 1 + 9
+    assert final["NEW-001"].name == "New" and final["NEW-001"].id == 1 + 1 + 9
     assert final["NEW-001"].created_at == datetime(2026, 2, 1, 0, 0, 9)

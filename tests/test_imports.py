@@ -32,7 +32,7 @@ def test_upsert_versions_and_ids(spark):
     merged = {r.sku: r for r in imp.product_upsert(products, screened.accepted, 11).collect()}
     assert merged["OLD-1"].version == 6 and merged["OLD-1"].name == "Old B" and merged["OLD-1"].id == 10
     assert merged["NEW-1"].version == 1 and merged["NEW-1"].price == Decimal("6.00")
-    assert merged["NEW-1"].id == 11 + 2 and merged["NEW-1"].created_at == T0 + timedelta(seconds=2)
+    assert merged["NEW-1"].id == 11 + 1 + 2 and merged["NEW-1"].created_at == T0 + timedelta(seconds=2)
     assert merged["NEW-1"].updated_at == T0 + timedelta(seconds=5)
     assert merged["GONE-1"].version == 2 and merged["GONE-1"].name == "Gone"
     rejects = {r.seq: r.reasons for r in screened.new_rejects.collect()}
@@ -66,8 +66,11 @@ def test_feed_import_counts_and_rerun_runs_nothing(spark, sf001, tmp_path):
     import shutil
     again = tmp_path / "again"
     again.mkdir()
-    for name in ("products", "import_errors", "outbox_events", "import_jobs"):
+    for name in ("products", "import_jobs"):
         spark.read.parquet(f"{out}/{name}").write.parquet(str(again / f"{name}.parquet"))
+    for name in ("import_errors", "outbox_events"):
+        base = spark.read.parquet(f"{sf001}/{name}.parquet")
+        base.unionByName(spark.read.parquet(f"{out}/{name}")).write.parquet(str(again / f"{name}.parquet"))
     shutil.copy(f"{sf001}/feed_rows.parquet", again / "feed_rows.parquet")
     assert import_jobs.feed_import(spark, str(again), str(tmp_path / "second")).count() == 0
 
