@@ -248,7 +248,9 @@ def catalog_json_load(documents: DataFrame) -> LoadedCatalog:
     category code, price not above 0, negative stock or weight).
     Otherwise ``ok`` with typed, trimmed, rounded values.
     """
-    v = F.try_parse_json(F.col("document"))
+    # Parse each document once; every check below reads the parsed value.
+    documents = documents.select("document", F.try_parse_json(F.col("document")).alias("_v"))
+    v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     strings_ok = [_kind(v, f) == "STRING" for f in _STRING_FIELDS]
     numeric = [(_kind(v, f).startswith("DECIMAL") | _kind(v, f).isin("BIGINT", "DOUBLE"))

@@ -72,10 +72,9 @@ def catalog_json_export(spark: SparkSession, root: str, out_dir: str | None = No
     """Write one JSON document per live product to a text folder."""
     (products,) = tables(spark, root, "products")
     out = output_dir(spark, "catalog-json", out_dir)
-    docs = cat.catalog_json_export(products)
-    path = os.path.join(out, "documents")
-    docs.select("document").write.mode("overwrite").text(path)
-    return store(spark, docs, out, "export_index")
+    docs = store(spark, cat.catalog_json_export(products), out, "export_index")
+    docs.select("document").write.mode("overwrite").text(os.path.join(out, "documents"))
+    return docs
 
 
 def product_create_validate(spark: SparkSession, root: str) -> DataFrame:
