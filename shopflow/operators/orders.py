@@ -56,6 +56,22 @@ def order_page(summaries: DataFrame, page: int = 0, size: int = DEFAULT_ORDER_PA
     return paged.select("position", *ORDER_COLUMNS, "item_count")
 
 
+def order_summary_page(orders: DataFrame, lines: DataFrame, page: int = 0,
+                       size: int = DEFAULT_ORDER_PAGE) -> DataFrame:
+    """One page of order summaries, counting lines only for the page's orders.
+
+    The page is picked from the headers (the line count does not affect the
+    order), then lines are filtered by a broadcast of at most
+    ``(page + 1) * size`` ids before they are counted.
+    """
+    headers = top_page(orders, order_page_order(), page, size)
+    ids = F.broadcast(headers.select(F.col("id").alias("order_id")))
+    counts = line_counts(lines.join(ids, "order_id", "left_semi")).withColumnRenamed("order_id", "id")
+    return (headers.join(counts, "id", "left")
+            .select("position", *ORDER_COLUMNS,
+                    F.coalesce(F.col("item_count"), F.lit(0)).cast("bigint").alias("item_count")))
+
+
 def order_rows(page_rows: DataFrame) -> DataFrame:
     """Display labels for a page of summaries."""
     return page_rows.select(

@@ -31,7 +31,7 @@ def order_page(spark: SparkSession, root: str, status: str | None = None,
                page: int = 3, size: int = 20) -> DataFrame:
     """One page of order summaries, newest first."""
     orders, lines = tables(spark, root, "shop_orders", "order_lines")
-    return ops.order_page(ops.order_summaries(ops.order_filter(orders, status), lines), page, size)
+    return ops.order_summary_page(ops.order_filter(orders, status), lines, page, size)
 
 
 def order_dashboard(spark: SparkSession, root: str, status: str | None = " Confirmed ",
@@ -40,7 +40,7 @@ def order_dashboard(spark: SparkSession, root: str, status: str | None = " Confi
     orders, lines = tables(spark, root, "shop_orders", "order_lines")
     selected = ops.order_filter(orders, status)
     total = ops.order_count(orders, status).first()["total"]
-    rows = ops.order_rows(ops.order_page(ops.order_summaries(selected, lines), page, size))
+    rows = ops.order_rows(ops.order_summary_page(selected, lines, page, size))
     return cat.with_page_bar(rows, cat.page_bar(total, page, size))
 
 
