@@ -351,3 +351,10 @@ def run_import(jobs: DataFrame, feed_rows: DataFrame, products: DataFrame, error
                      new_errors=fresh_errors, new_events=events.drop("import_job_id"),
                      changed_jobs=new_jobs.join(todo.withColumnRenamed("import_job_id", "id"), "id",
                                                 "left_semi"))
+
+
+def reject_reason_summary(errors: DataFrame) -> DataFrame:
+    """Stored rejects per job and reason code (a row with several reasons
+    counts once for each), to show which field rules a feed breaks most."""
+    reasons = errors.select("import_job_id", F.explode(reasons_from_text(F.col("error_reason"))).alias("reason"))
+    return reasons.groupBy("import_job_id", "reason").agg(F.count(F.lit(1)).alias("rejects"))

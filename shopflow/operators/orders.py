@@ -175,3 +175,21 @@ def requested_keys_from_purchases(purchases: DataFrame) -> DataFrame:
     """Distinct trimmed, non-empty idempotency keys of purchase requests."""
     keys = purchases.select(jtrim(F.col("idempotency_key")).alias("requested_key"))
     return keys.filter(F.col("requested_key").isNotNull() & (F.col("requested_key") != "")).distinct()
+
+
+def product_sales(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue per product SKU from CONFIRMED stored orders.
+
+    Lines are aggregated per SKU (partial aggregates, so a best-selling SKU
+    is combined map-side), then given the current live product name, or the
+    SKU itself for a gone product.
+    """
+    confirmed = orders.filter(F.col("status") == "CONFIRMED").select(F.col("id").alias("order_id"))
+    sold = (lines.join(confirmed, "order_id", "left_semi").groupBy("product_sku").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(F.col("unit_price") * F.col("quantity")).cast("decimal(18,2)").alias("revenue")))
+    names = live(products).select(F.col("sku").alias("product_sku"), F.col("name").alias("_name"))
+    return sold.join(names, "product_sku", "left").select(
+        "product_sku", F.coalesce(F.col("_name"), F.col("product_sku")).alias("product_name"),
+        "orders", "units", "revenue")

@@ -119,3 +119,9 @@ SELECT id, 'processing_finished', status, original_filename,
        completed_at
 FROM import_jobs WHERE status IN ('COMPLETED', 'FAILED')
 """
+
+
+def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rejects per job and reason code."""
+    (errors,) = tables(spark, root, "import_errors")
+    return imp.reject_reason_summary(errors)

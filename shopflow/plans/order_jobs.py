@@ -119,3 +119,20 @@ FROM order_lines l
 JOIN shop_orders o ON o.id = l.order_id
 LEFT JOIN products p ON p.sku = l.product_sku AND p.deleted_at IS NULL
 """
+
+
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units, orders and revenue per SKU from confirmed stored orders."""
+    orders, lines, products = tables(spark, root, "shop_orders", "order_lines", "products")
+    return ops.product_sales(orders, lines, products)
+
+
+PRODUCT_SALES_SQL = """
+SELECT l.product_sku, coalesce(max(p.name), l.product_sku) AS product_name,
+       count(DISTINCT l.order_id) AS orders, CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(sum(l.unit_price * l.quantity) AS DECIMAL(18,2)) AS revenue
+FROM order_lines l
+JOIN shop_orders o ON o.id = l.order_id AND o.status = 'CONFIRMED'
+LEFT JOIN products p ON p.sku = l.product_sku AND p.deleted_at IS NULL
+GROUP BY l.product_sku
+"""

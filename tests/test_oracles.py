@@ -18,6 +18,7 @@ CASES = [
     (catalog_jobs.product_search, catalog_jobs.PRODUCT_SEARCH_SQL),
     (catalog_jobs.product_search_count, catalog_jobs.PRODUCT_SEARCH_COUNT_SQL),
     (import_jobs.import_audit_log, import_jobs.IMPORT_AUDIT_LOG_SQL),
+    (order_jobs.product_sales, order_jobs.PRODUCT_SALES_SQL),
 ]
 
 
@@ -31,3 +32,25 @@ def test_job_matches_sql(spark, data_root, job, sql, scale):
 def test_outbox_route_matches_sql(spark, data_root, out_dir):
     root = f"{data_root}/sf0.01"
     assert_same(outbox_jobs.outbox_route(spark, root, out_dir), root, outbox_jobs.OUTBOX_ROUTE_SQL)
+
+
+def test_reject_reason_summary(spark, data_root):
+    import json
+
+    import pandas as pd
+
+    root = f"{data_root}/sf0.01"
+    got = {(r.import_job_id, r.reason): r.rejects
+           for r in import_jobs.reject_reason_summary(spark, root).collect()}
+    errors = pd.read_parquet(f"{root}/import_errors.parquet")
+    want = {}
+    for job, text in zip(errors.import_job_id, errors.error_reason):
+        try:
+            reasons = json.loads(text)
+            if not isinstance(reasons, list) or not all(isinstance(x, str) for x in reasons):
+                reasons = [text]
+        except ValueError:
+            reasons = [text]
+        for reason in reasons:
+            want[(job, reason)] = want.get((job, reason), 0) + 1
+    assert got == want
