@@ -81,9 +81,22 @@ def _typed_fields(price_fail: Column) -> list[Column]:
     return [value.alias(name) for name, value in _typed_values(price_fail)]
 
 
+def codes_where(flags: list[tuple[Column, str]]) -> Column:
+    """The codes whose flag is true, in order.
+
+    Built with ``concat`` of one- or zero-element arrays rather than
+    ``array_compact``, which evaluates a lambda and would take the whole
+    projection out of generated code.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(flag, F.array(F.lit(code))).otherwise(empty) for flag, code in flags])
+
+
 def _reason_list(flags: list[tuple[Column, str]], out_of_range: Column) -> Column:
-    found = F.array_compact(F.array(*[F.when(flag, F.lit(code)) for flag, code in flags]))
-    return F.when((F.size(found) == 0) & out_of_range, F.array(F.lit("OUT_OF_RANGE"))).otherwise(found)
+    any_failed = F.lit(False)
+    for flag, _ in flags:
+        any_failed = any_failed | flag
+    return F.when(~any_failed & out_of_range, F.array(F.lit("OUT_OF_RANGE"))).otherwise(codes_where(flags))
 
 
 def feed_validate(feed_rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -112,9 +125,10 @@ def feed_validate(feed_rows: DataFrame, keep: list[str] | None = None) -> DataFr
 
 
 def _field_error_map(entries: list[tuple[Column, str, str]]) -> Column:
-    structs = [F.when(flag, F.struct(F.lit(key).alias("k"), F.lit(code).alias("v")))
-               for flag, key, code in entries]
-    return F.map_from_entries(F.array_compact(F.array(*structs)))
+    empty = F.array().cast("array<struct<k:string,v:string>>")
+    parts = [F.when(flag, F.array(F.struct(F.lit(key).alias("k"), F.lit(code).alias("v")))).otherwise(empty)
+             for flag, key, code in entries]
+    return F.map_from_entries(F.concat(*parts))
 
 
 def product_create_validate(changes: DataFrame) -> DataFrame:
@@ -192,12 +206,11 @@ def purchase_validate(purchases: DataFrame) -> DataFrame:
     bad_qty = F.coalesce(F.col("quantity") <= 0, F.lit(True))
     bad_token = F.coalesce(~F.length("_token").between(1, 255), F.lit(True))
     bad_key = F.coalesce(~F.length("_key").between(1, 128), F.lit(True))
-    reasons = F.array_compact(F.array(
-        F.when(bad_sku, F.lit("INVALID_SKU")), F.when(bad_qty, F.lit("INVALID_QUANTITY")),
-        F.when(bad_token, F.lit("INVALID_TOKEN")), F.when(bad_key, F.lit("INVALID_KEY"))))
+    reasons = codes_where([(bad_sku, "INVALID_SKU"), (bad_qty, "INVALID_QUANTITY"),
+                           (bad_token, "INVALID_TOKEN"), (bad_key, "INVALID_KEY")])
     return trimmed.select(
         "seq", F.when(~bad_sku, F.col("_sku")).alias("sku"), "quantity",
         F.when(~bad_token, F.col("_token")).alias("payment_token"),
         F.when(~bad_key, F.col("_key")).alias("idempotency_key"),
         reasons.alias("reasons"), *extra,
-    ).withColumn("valid", F.size("reasons") == 0)
+        (~(bad_sku | bad_qty | bad_token | bad_key)).alias("valid"))
