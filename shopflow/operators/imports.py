@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.ids import job_id_for_file, next_id
 from shopflow.functions.json import json_string_field, reasons_from_text
 from shopflow.functions.labels import second_label
 from shopflow.functions.text import is_uuid, jtrim
+from shopflow.operators.sequence import position_in_group
 from shopflow.operators.validation import feed_validate
 from shopflow.sources.tables import PRODUCT_COLUMNS
 
@@ -218,10 +219,9 @@ def import_status_report(requests: DataFrame, jobs: DataFrame, errors: DataFrame
 
 def import_error_list(errors: DataFrame) -> DataFrame:
     """Every job's stored rejects with their 1-based place in row order."""
-    w = Window.partitionBy("import_job_id").orderBy("row_number", "id")
-    return errors.select(
-        "import_job_id", "row_number", F.row_number().over(w).cast("int").alias("position"),
-        "raw_line", reasons_from_text(F.col("error_reason")).alias("reasons"))
+    placed = position_in_group(errors, "import_job_id", ["row_number", "id"], "position", bucket=4096)
+    return placed.select("import_job_id", "row_number", "position", "raw_line",
+                         reasons_from_text(F.col("error_reason")).alias("reasons"))
 
 
 def import_audit_log(jobs: DataFrame) -> DataFrame:

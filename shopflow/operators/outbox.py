@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.labels import plain_money
 from shopflow.operators.catalog import top_page
+from shopflow.operators.sequence import position_in_group
 from shopflow.sources.tables import OUTBOX_COLUMNS
 
 MAX_RETRIES = 5
@@ -111,8 +112,10 @@ def outbox_history(outbox: DataFrame, aggregates: DataFrame) -> DataFrame:
     1-based place in its aggregate by created_at, then id."""
     chosen = outbox.join(aggregates.select("aggregate_type", "aggregate_id").distinct(),
                          ["aggregate_type", "aggregate_id"], "left_semi")
-    w = Window.partitionBy("aggregate_type", "aggregate_id").orderBy("created_at", "id")
-    return chosen.select(*OUTBOX_COLUMNS, F.row_number().over(w).cast("int").alias("position"))
+    # Hour-wide buckets of created_at spread a busy aggregate over many tasks.
+    placed = position_in_group(chosen, ["aggregate_type", "aggregate_id"], ["created_at", "id"],
+                               "position", bucket=3_600_000_000)
+    return placed.select(*OUTBOX_COLUMNS, "position")
 
 
 def outbox_apply_attempts(outbox: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -26,20 +26,38 @@ from shopflow.session import shared_root
 DEFAULT_BUCKET = 1 << 20
 
 
-def exclusive_prefix_sum(df: DataFrame, key: str, order: str, value: str, out: str,
+def exclusive_prefix_sum(df: DataFrame, key, order, value, out: str,
                          bucket: int = DEFAULT_BUCKET) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over rows of the same ``key`` with smaller ``order``.
+    """Add ``out`` = sum of ``value`` over rows of the same ``key`` that sort
+    before the row by ``order``.
 
-    ``order`` must be unique within a key (such as an arrival ``seq``).
+    ``key`` and ``order`` are a column name or a list of names; the first
+    ``order`` column must be numeric (a long or a timestamp), and buckets are
+    ``bucket`` units of it wide.  Rows must be unique on ``key`` + ``order``.
+    ``value`` is a column name or a Column.
     """
-    with_b = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)).cast("bigint"))
-    sums = with_b.groupBy(key, "_bucket").agg(F.sum(value).alias("_bsum"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(key, "_bucket", F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_boff"))
-    inside = Window.partitionBy(key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return (with_b.join(offsets, [key, "_bucket"])
-            .withColumn(out, (F.col("_boff") + F.coalesce(F.sum(value).over(inside), F.lit(0))).cast("bigint"))
-            .drop("_bucket", "_boff"))
+    keys = [key] if isinstance(key, str) else list(key)
+    orders = [order] if isinstance(order, str) else list(order)
+    first = F.col(orders[0])
+    if dict(df.dtypes)[orders[0]].startswith("timestamp"):
+        first = F.unix_micros(first)
+    with_b = (df.withColumn("_bucket", F.floor(first / F.lit(bucket)).cast("bigint"))
+              .withColumn("_value", value if not isinstance(value, str) else F.col(value)))
+    sums = with_b.groupBy(*keys, "_bucket").agg(F.sum("_value").alias("_bsum"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, "_bucket", F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_boff"))
+    inside = (Window.partitionBy(*keys, "_bucket").orderBy(*orders)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (with_b.join(offsets, [*keys, "_bucket"])
+            .withColumn(out, (F.col("_boff") + F.coalesce(F.sum("_value").over(inside), F.lit(0))).cast("bigint"))
+            .drop("_bucket", "_boff", "_value"))
+
+
+def position_in_group(df: DataFrame, key, order, out: str, bucket: int) -> DataFrame:
+    """Add ``out``: the 1-based place of each row within its ``key`` by ``order``,
+    computed with ``exclusive_prefix_sum`` so a hot key spans many tasks."""
+    counted = exclusive_prefix_sum(df, key, order, F.lit(1), "_before", bucket)
+    return counted.withColumn(out, (F.col("_before") + 1).cast("int")).drop("_before")
 
 
 def fold_in_order(rows: DataFrame, key: str) -> DataFrame:

@@ -111,3 +111,10 @@ def test_triage_first_message_decides(spark):
     ], "event_id bigint, value string")
     got = {r.event_id: r.decision for r in imp.import_request_triage(messages, jobs).collect()}
     assert got == {1: "run", 2: "skip", 3: "skip", 4: "poison", 5: "poison", 6: "poison", 7: "skip"}
+
+
+def test_error_list_positions(spark, sf001):
+    got = {(r.import_job_id, r.row_number): r.position for r in import_jobs.import_error_list(spark, sf001).collect()}
+    errors = pd.read_parquet(f"{sf001}/import_errors.parquet").sort_values(["import_job_id", "row_number", "id"])
+    errors["position"] = errors.groupby("import_job_id").cumcount() + 1
+    assert got == {(j, r): p for j, r, p in zip(errors.import_job_id, errors.row_number, errors.position)}
