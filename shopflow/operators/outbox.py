@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.labels import plain_money
 from shopflow.operators.catalog import top_page
-from shopflow.operators.sequence import position_in_group
+from shopflow.operators.sequence import exclusive_prefix_sum, position_in_group
 from shopflow.sources.tables import OUTBOX_COLUMNS
 
 MAX_RETRIES = 5
@@ -132,9 +132,9 @@ def outbox_apply_attempts(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
     pending = outbox.filter(F.col("status") == "PENDING").select(
         F.col("id").alias("event_id"), F.col("retry_count").alias("r0"))
     mine = once.join(pending, "event_id")
-    w = Window.partitionBy("event_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    fails_so_far = F.sum(F.when(~F.col("succeeded"), 1).otherwise(0)).over(w)
-    marked = mine.withColumn("_fails", fails_so_far).withColumn(
+    failure = F.when(~F.col("succeeded"), 1).otherwise(0)
+    counted = exclusive_prefix_sum(mine, "event_id", "seq", failure, "_fails_before")
+    marked = counted.withColumn("_fails", F.col("_fails_before") + failure).withColumn(
         "_decides", F.col("succeeded") | (F.col("r0") + F.col("_fails") >= MAX_RETRIES))
     decided = marked.groupBy("event_id").agg(
         F.min_by(F.struct("succeeded", "ts", "_fails"), F.when(F.col("_decides"), F.col("seq")))
