@@ -1,6 +1,7 @@
 """Catalog change requests against a one-at-a-time model."""
 
 import pandas as pd
+import pytest
 
 from serial_models import serial_catalog_changes
 from shopflow.operators.catalog_changes import apply_catalog_changes
@@ -62,3 +63,20 @@ def test_chained_edits_and_recreate(spark):
     assert final["ELE-001"].deleted_at == datetime(2026, 2, 1, 0, 0, 5)
     assert final["NEW-001"].name == "New" and final["NEW-001"].id == 1 + 1 + 9
     assert final["NEW-001"].created_at == datetime(2026, 2, 1, 0, 0, 9)
+
+
+@pytest.mark.parametrize("rounds,hot_limit", [(8, 0), (1, 0), (0, 0), (8, 10_000)])
+def test_every_path_matches_serial_model(spark, sf001, rounds, hot_limit):
+    # hot_limit=0 sends every SKU through the distributed level rounds.
+    products = spark.read.schema(SCHEMAS["products"]).parquet(f"{sf001}/products.parquet")
+    changes = spark.read.schema(SCHEMAS["product_changes"]).parquet(f"{sf001}/product_changes.parquet")
+    result = apply_catalog_changes(products, changes, max_rounds=rounds, hot_limit=hot_limit)
+    expected, state = serial_catalog_changes(pd.read_parquet(f"{sf001}/products.parquet"),
+                                             pd.read_parquet(f"{sf001}/product_changes.parquet"))
+    got = result.outcomes.toPandas()
+    assert len(got) == len(expected)
+    for r in got.itertuples():
+        version = None if pd.isna(r.version_after) else int(r.version_after)
+        assert (r.outcome, version) == expected[r.seq], r
+    for p in result.products.toPandas().itertuples():
+        assert p.version == state[p.sku]["version"]
