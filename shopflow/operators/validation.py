@@ -159,7 +159,8 @@ def product_create_validate(changes: DataFrame) -> DataFrame:
 def product_edit_validate(changes: DataFrame) -> DataFrame:
     """Check edit forms: SKU first, then the fields, then the expected version.
 
-    A SKU failing its rule makes the row NOT_FOUND with nothing else checked.
+    A SKU failing its rule makes the row NOT_FOUND with nothing else checked
+    (the typed fields stay null; the trimmed SKU and description still show).
     An unreadable version makes it CONFLICT, alongside any field errors.
     """
     checked = (_product_checks(changes.filter(F.col("action") == "edit"))
@@ -179,9 +180,15 @@ def product_edit_validate(changes: DataFrame) -> DataFrame:
     general = F.when((F.size(errors) == 0) & ~bad_version & F.col("_out_of_range"),
                      F.create_map(F.lit("__general__"), F.lit("OUT_OF_RANGE"))).otherwise(errors)
     empty = F.create_map().cast("map<string,string>")
+    fields = dict(_typed_values(price_fail))
+    # The SKU names the product: it is shown trimmed even when it fails its
+    # rule (that makes the row NOT_FOUND), and the description always shows.
+    fields["sku"] = F.col("_v_sku")
+    fields["description"] = F.col("_v_desc")
+    keep = ("sku", "description")
     out = checked.select(
         "seq", "ts",
-        *[F.when(~bad_sku, value).alias(name) for name, value in _typed_values(price_fail)],
+        *[(value if name in keep else F.when(~bad_sku, value)).alias(name) for name, value in fields.items()],
         F.when(~bad_sku, F.col("_v_version")).alias("expected_version"),
         F.when(bad_sku, empty).otherwise(general).alias("field_errors"),
         F.when(bad_sku, F.lit("NOT_FOUND")).when(bad_version, F.lit("CONFLICT")).alias("row_error"),

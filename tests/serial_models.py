@@ -73,6 +73,7 @@ def serial_checkout(purchases, payments, products, keys, orders):
     for p in records(payments):
         pay.setdefault(p["idempotency_key"], p["payment_outcome"])
     out = {}
+    available = {}
     for r in sorted(records(purchases), key=lambda r: r["seq"]):
         sku, token, key, qty = trim(r["sku"]), trim(r["payment_token"]), trim(r["idempotency_key"]), r["quantity"]
         ok = (valid_sku(sku) and qty is not None and qty > 0 and token is not None and 1 <= len(token) <= 255
@@ -104,6 +105,7 @@ def serial_checkout(purchases, payments, products, keys, orders):
             out[r["seq"]] = ("PRODUCT_NOT_FOUND", False, None)
             continue
         price = Decimal(live[sku]["price"])
+        available[r["seq"]] = stock[sku]
         if qty > stock[sku]:
             out[r["seq"]] = ("INSUFFICIENT_STOCK", False, None)
         elif answer == "UNAVAILABLE":
@@ -127,6 +129,7 @@ def serial_checkout(purchases, payments, products, keys, orders):
             order_keys.add(key)
             key_state[key] = [fp, "COMPLETED", json.dumps({"orderId": oid})]
             out[r["seq"]] = ("CONFIRMED", False, oid)
+    out["available"] = available
     return out, stock, version
 
 

@@ -111,7 +111,8 @@ def test_edit_validate_rules(spark):
     assert got[1].valid and got[1].expected_version == 3
     assert got[2].row_error == "CONFLICT" and got[2].field_errors == {}
     assert got[3].row_error == "CONFLICT" and got[3].field_errors == {"name": "INVALID_NAME"}
-    assert got[4].row_error == "NOT_FOUND" and got[4].field_errors == {} and got[4].sku is None
+    assert got[4].row_error == "NOT_FOUND" and got[4].field_errors == {} and got[4].sku == "-bad"
+    assert got[4].name is None and got[4].expected_version is None
     assert got[5].row_error == "CONFLICT"
     assert got[6].field_errors == {"price": "INVALID_PRICE"} and got[6].expected_version == 7
     assert got[7].field_errors == {} and got[7].row_error == "CONFLICT"
