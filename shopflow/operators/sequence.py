@@ -84,7 +84,8 @@ def fold_in_order(rows: DataFrame, key: str) -> DataFrame:
 
 
 def allocate_in_order(candidates: DataFrame, capacity: DataFrame, key: str = "sku",
-                      fold_limit: int = 10_000, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+                      fold_limit: int = 10_000, bucket: int = DEFAULT_BUCKET,
+                      stored_input: bool = False) -> DataFrame:
     """Return ``key, seq, quantity`` of the candidates that get their quantity.
 
     ``candidates``: ``key, seq, quantity`` (quantity > 0) of requests that
@@ -95,11 +96,13 @@ def allocate_in_order(candidates: DataFrame, capacity: DataFrame, key: str = "sk
     ``fold_in_order``; larger ones take another distributed round.  Every
     round settles a key or strictly lowers its capacity, so the loop ends.
     Round state is checkpointed to the shared folder, so no round recomputes
-    an earlier one.
+    an earlier one; ``stored_input`` says the candidates already come from
+    stored data and need no checkpoint of their own.
     """
     spark = candidates.sparkSession
     shared_root(spark)
-    rows = candidates.select(key, "seq", "quantity").checkpoint()
+    rows = candidates.select(key, "seq", "quantity")
+    rows = rows if stored_input else rows.checkpoint()
     state = capacity.select(key, F.col("cap").cast("bigint").alias("cap"),
                             F.lit(-1).cast("bigint").alias("after"))
     taken_parts = []
