@@ -1,4 +1,7 @@
-"""Feed import: upsert versions, rejects, counters, the whole run and job states."""
+"""Feed import: upsert versions, rejects, counters, the whole run and job states.
+
+Jobs, feed rows and import messages built here are made up for the tests.
+"""
 
 from datetime import datetime, timedelta
 from decimal import Decimal

@@ -1,4 +1,8 @@
-"""Order reads and key replays on hand-built rows, including odd ones."""
+"""Order reads and key replays on hand-built rows, including odd ones.
+
+Order ids, tokens, keys and the (partly broken) snapshots are made up for
+the tests.
+"""
 
 from datetime import datetime
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""Delivery acknowledgements, routing and the relay queue."""
+"""Delivery acknowledgements, routing and the relay queue.
+
+Events and acknowledgements built here are made up for the tests.
+"""
 
 from datetime import datetime, timedelta
 

@@ -1,4 +1,7 @@
-"""Field rules on hand-built rows, including odd values."""
+"""Field rules on hand-built rows, including odd values.
+
+The feed rows, forms, tokens and keys are made up for the tests.
+"""
 
 from decimal import Decimal
 
