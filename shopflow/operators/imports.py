@@ -86,6 +86,12 @@ def product_upsert(products: DataFrame, accepted: DataFrame, id_base: int) -> Da
     The last row (by ``seq``) supplies the values; every row advances the
     version (existing: ``version + n``, new: ``n - 1``).  New products get id
     ``id_base + 1 + seq`` of their first row, so ids rise with first arrival.
+
+    The catalog is split rather than full-outer-joined: untouched products
+    pass through an anti join, touched ones are merged by an inner join, and
+    new SKUs come from the feed side alone.  With a feed much smaller than
+    the catalog every join can broadcast, so the catalog is never shuffled,
+    and a later filter (such as a search) reaches the untouched scan.
     """
     per_sku = accepted.groupBy("sku").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -93,19 +99,19 @@ def product_upsert(products: DataFrame, accepted: DataFrame, id_base: int) -> Da
         F.min("seq").alias("_first_seq"),
         F.min_by("ts", "seq").alias("_first_ts"),
         F.max_by("ts", "seq").alias("_last_ts"))
-    merged = products.join(per_sku, "sku", "full_outer")
-    hit = F.col("_n").isNotNull()
-    exists = F.col("id").isNotNull()
-    return merged.select(
-        F.coalesce(F.col("id"), next_id(id_base, F.col("_first_seq"))).alias("id"),
-        "sku",
-        *[F.when(hit, F.col("_vals." + c)).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
-        F.when(hit & exists, F.col("version") + F.col("_n"))
-        .when(hit, F.col("_n") - 1).otherwise(F.col("version")).cast("int").alias("version"),
-        "deleted_at",
-        F.coalesce(F.col("created_at"), F.col("_first_ts")).alias("created_at"),
-        F.when(hit, F.col("_last_ts")).otherwise(F.col("updated_at")).alias("updated_at"),
-    ).select(PRODUCT_COLUMNS)
+    touched = per_sku.select("sku")
+    untouched = products.join(touched, "sku", "left_anti").select(PRODUCT_COLUMNS)
+    merged = products.join(per_sku, "sku").select(
+        "id", "sku", *[F.col("_vals." + c).alias(c) for c in VALUE_COLUMNS],
+        (F.col("version") + F.col("_n")).cast("int").alias("version"),
+        "deleted_at", "created_at", F.col("_last_ts").alias("updated_at"))
+    created = per_sku.join(products.select("sku"), "sku", "left_anti").select(
+        next_id(id_base, F.col("_first_seq")).alias("id"), "sku",
+        *[F.col("_vals." + c).alias(c) for c in VALUE_COLUMNS],
+        (F.col("_n") - 1).cast("int").alias("version"),
+        F.lit(None).cast("timestamp").alias("deleted_at"),
+        F.col("_first_ts").alias("created_at"), F.col("_last_ts").alias("updated_at"))
+    return untouched.unionByName(merged.select(PRODUCT_COLUMNS)).unionByName(created.select(PRODUCT_COLUMNS))
 
 
 def import_counters(jobs: DataFrame, feed_rows: DataFrame, rejects: DataFrame) -> DataFrame:
