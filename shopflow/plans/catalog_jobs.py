@@ -133,3 +133,56 @@ WHERE deleted_at IS NULL AND category = 'HOME_AND_OFFICE'
 """
 
 PRODUCT_SEARCH_COUNT_SQL = "SELECT count(*) AS total FROM (" + PRODUCT_SEARCH_SQL + ")"
+
+
+def _label_case(column: str) -> str:
+    """SQL CASE mapping stored category codes to their display labels."""
+    from shopflow.functions.category import CATEGORY_LABELS, code_of
+    whens = " ".join(f"WHEN '{code_of(label)}' THEN '{label}'" for label in CATEGORY_LABELS)
+    return f"CASE {column} {whens} END"
+
+
+# Reference SQL (DuckDB dialect) for the paging jobs with default parameters:
+# text 'lamp', no category, page 2 of 12 rows.
+PRODUCT_PAGE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY name, id) - 24 AS INTEGER) AS position, id, sku, name,
+       {_label_case("category")} AS category_label, '$' || CAST(price AS VARCHAR) AS price_label, stock
+FROM products
+WHERE deleted_at IS NULL AND (name ILIKE '%lamp%' OR coalesce(description ILIKE '%lamp%', false))
+ORDER BY name, id LIMIT 12 OFFSET 24
+"""
+
+PAGE_SUMMARY_SQL = """
+WITH m AS (SELECT count(*) AS total FROM products
+           WHERE deleted_at IS NULL AND (name ILIKE '%lamp%' OR coalesce(description ILIKE '%lamp%', false)))
+SELECT total, CAST(greatest(ceil(total / 12.0), 1) AS INTEGER) AS total_pages, 3 AS current_page,
+       true AS has_previous, 1 AS previous_page, 36 < total AS has_next,
+       CASE WHEN 36 < total THEN 3 ELSE 2 END AS next_page
+FROM m
+"""
+
+PRODUCT_REPORT_SQL = f"""
+SELECT sku, name, description, {_label_case("category")} AS category_label,
+       '$' || CAST(price AS VARCHAR) AS price_label, stock > 0 AS in_stock,
+       regexp_replace(regexp_replace(CAST(weight_kg AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')
+         || ' kg' AS weight_label,
+       CAST(price AS VARCHAR) AS form_price, CAST(stock AS VARCHAR) AS form_stock,
+       regexp_replace(regexp_replace(CAST(weight_kg AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '')
+         AS form_weight,
+       CAST(version AS VARCHAR) AS form_version
+FROM products WHERE deleted_at IS NULL
+"""
+
+PRODUCT_LOOKUP_SQL = """
+WITH wanted AS (SELECT DISTINCT sku AS requested_sku FROM purchases WHERE sku IS NOT NULL)
+SELECT w.requested_sku, p.id IS NOT NULL AS found, p.id, p.sku, p.name, p.category, p.price, p.stock,
+       p.weight_kg, p.version
+FROM wanted w
+LEFT JOIN products p
+  ON p.deleted_at IS NULL
+ AND p.sku = trim(w.requested_sku, chr(0) || chr(1) || chr(2) || chr(3) || chr(4) || chr(5) || chr(6)
+      || chr(7) || chr(8) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(14) || chr(15)
+      || chr(16) || chr(17) || chr(18) || chr(19) || chr(20) || chr(21) || chr(22) || chr(23) || chr(24)
+      || chr(25) || chr(26) || chr(27) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32))
+ AND regexp_full_match(p.sku, '[A-Za-z0-9][A-Za-z0-9-]{2,63}')
+"""

@@ -136,3 +136,31 @@ JOIN shop_orders o ON o.id = l.order_id AND o.status = 'CONFIRMED'
 LEFT JOIN products p ON p.sku = l.product_sku AND p.deleted_at IS NULL
 GROUP BY l.product_sku
 """
+
+
+# Reference SQL (DuckDB dialect) for the labelled order views.
+ORDER_REPORT_SQL = """
+WITH counts AS (SELECT order_id, count(*) AS n FROM order_lines GROUP BY order_id)
+SELECT o.id AS order_id, l.id AS line_id, o.status, '$' || CAST(o.total_amount AS VARCHAR) AS total_label,
+       strftime(o.created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') AS created_label,
+       coalesce(c.n, 0) AS item_count, coalesce(p.name, l.product_sku) AS product_name, l.quantity,
+       '$' || CAST(l.unit_price AS VARCHAR) AS unit_price_label,
+       '$' || CAST(CAST(l.unit_price * l.quantity AS DECIMAL(12,2)) AS VARCHAR) AS subtotal_label
+FROM shop_orders o
+LEFT JOIN counts c ON c.order_id = o.id
+LEFT JOIN order_lines l ON l.order_id = o.id
+LEFT JOIN products p ON p.sku = l.product_sku AND p.deleted_at IS NULL
+"""
+
+ORDER_DASHBOARD_SQL = """
+WITH sel AS (SELECT * FROM shop_orders WHERE status = 'CONFIRMED'),
+     tot AS (SELECT count(*) AS total FROM sel)
+SELECT CAST(row_number() OVER (ORDER BY s.created_at DESC, s.id) AS INTEGER) AS position, s.id, s.status,
+       '$' || CAST(s.total_amount AS VARCHAR) AS total_label,
+       strftime(s.created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') AS created_label,
+       (SELECT count(*) FROM order_lines l WHERE l.order_id = s.id) AS item_count,
+       tot.total, CAST(greatest(ceil(tot.total / 20.0), 1) AS INTEGER) AS total_pages, 1 AS current_page,
+       false AS has_previous, 20 < tot.total AS has_next
+FROM sel s, tot
+ORDER BY s.created_at DESC, s.id LIMIT 20
+"""

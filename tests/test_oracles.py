@@ -19,6 +19,12 @@ CASES = [
     (catalog_jobs.product_search_count, catalog_jobs.PRODUCT_SEARCH_COUNT_SQL),
     (import_jobs.import_audit_log, import_jobs.IMPORT_AUDIT_LOG_SQL),
     (order_jobs.product_sales, order_jobs.PRODUCT_SALES_SQL),
+    (catalog_jobs.product_page, catalog_jobs.PRODUCT_PAGE_SQL),
+    (catalog_jobs.page_summary, catalog_jobs.PAGE_SUMMARY_SQL),
+    (catalog_jobs.product_report, catalog_jobs.PRODUCT_REPORT_SQL),
+    (catalog_jobs.product_lookup, catalog_jobs.PRODUCT_LOOKUP_SQL),
+    (order_jobs.order_report, order_jobs.ORDER_REPORT_SQL),
+    (order_jobs.order_dashboard, order_jobs.ORDER_DASHBOARD_SQL),
 ]
 
 
