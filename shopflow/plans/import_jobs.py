@@ -125,3 +125,29 @@ def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stored rejects per job and reason code."""
     (errors,) = tables(spark, root, "import_errors")
     return imp.reject_reason_summary(errors)
+
+
+# Reference SQL (DuckDB dialect) for triaging ImportRequested messages.
+IMPORT_REQUEST_TRIAGE_SQL = """
+WITH m AS (
+  SELECT id AS event_id, payload,
+         CASE WHEN json_valid(payload) THEN json_type(payload) END AS kind
+  FROM outbox_events WHERE event_type = 'ImportRequested'),
+j AS (
+  SELECT event_id,
+         CASE WHEN kind = 'OBJECT' AND json_type(payload, '$.importJobId') = 'VARCHAR'
+               AND regexp_full_match(json_extract_string(payload, '$.importJobId'),
+                   '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+              THEN lower(json_extract_string(payload, '$.importJobId')) END AS import_job_id
+  FROM m),
+f AS (SELECT import_job_id, min(event_id) AS first_id FROM j WHERE import_job_id IS NOT NULL
+      GROUP BY import_job_id)
+SELECT j.event_id, j.import_job_id,
+       CASE WHEN j.import_job_id IS NULL THEN 'poison'
+            WHEN j.event_id <> f.first_id THEN 'skip'
+            WHEN s.status = 'PENDING' THEN 'run'
+            WHEN s.status = 'PROCESSING' THEN 'rerun'
+            ELSE 'skip' END AS decision
+FROM j LEFT JOIN f ON f.import_job_id = j.import_job_id
+LEFT JOIN import_jobs s ON s.id = j.import_job_id
+"""

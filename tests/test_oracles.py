@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same
-from shopflow.plans import audit_jobs, catalog_jobs, import_jobs, order_jobs, outbox_jobs
+from shopflow.plans import audit_jobs, catalog_jobs, checkout_jobs, import_jobs, order_jobs, outbox_jobs
 
 CASES = [
     (order_jobs.order_count, order_jobs.ORDER_COUNT_SQL),
@@ -25,6 +25,8 @@ CASES = [
     (catalog_jobs.product_lookup, catalog_jobs.PRODUCT_LOOKUP_SQL),
     (order_jobs.order_report, order_jobs.ORDER_REPORT_SQL),
     (order_jobs.order_dashboard, order_jobs.ORDER_DASHBOARD_SQL),
+    (checkout_jobs.payment_settle, checkout_jobs.PAYMENT_SETTLE_SQL),
+    (import_jobs.import_request_triage, import_jobs.IMPORT_REQUEST_TRIAGE_SQL),
 ]
 
 
