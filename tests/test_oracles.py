@@ -26,6 +26,7 @@ CASES = [
     (order_jobs.order_report, order_jobs.ORDER_REPORT_SQL),
     (order_jobs.order_dashboard, order_jobs.ORDER_DASHBOARD_SQL),
     (checkout_jobs.payment_settle, checkout_jobs.PAYMENT_SETTLE_SQL),
+    (checkout_jobs.purchase_validate, checkout_jobs.PURCHASE_VALIDATE_SQL),
     (checkout_jobs.idempotency_begin, checkout_jobs.IDEMPOTENCY_BEGIN_SQL),
     (checkout_jobs.purchase_replay, checkout_jobs.PURCHASE_REPLAY_SQL),
     (import_jobs.import_request_triage, import_jobs.IMPORT_REQUEST_TRIAGE_SQL),
