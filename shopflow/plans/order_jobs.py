@@ -164,3 +164,38 @@ SELECT CAST(row_number() OVER (ORDER BY s.created_at DESC, s.id) AS INTEGER) AS
 FROM sel s, tot
 ORDER BY s.created_at DESC, s.id LIMIT 20
 """
+
+_LINES_SQL = """
+  SELECT order_id, list(struct_pack(id := id, product_sku := product_sku, quantity := quantity,
+                                    unit_price := unit_price) ORDER BY id) AS lines
+  FROM order_lines GROUP BY order_id
+"""
+
+_ORDER_SQL_COLUMNS = """o.id, o.status, o.total_amount, o.payment_token, o.idempotency_key, o.created_at,
+       CASE WHEN o.id IS NOT NULL THEN coalesce(l.lines, []) END AS lines"""
+
+# Reference SQL (DuckDB dialect) for the order of every purchase key.
+ORDER_LOOKUP_BY_KEY_SQL = """
+WITH k AS (SELECT DISTINCT trim(idempotency_key, """ + " || ".join(f"chr({i})" for i in range(33)) + """)
+                  AS requested_key FROM purchases),
+l AS (""" + _LINES_SQL + """)
+SELECT k.requested_key, o.id IS NOT NULL AS found, """ + _ORDER_SQL_COLUMNS + """
+FROM k LEFT JOIN shop_orders o ON o.idempotency_key = k.requested_key LEFT JOIN l ON l.order_id = o.id
+WHERE k.requested_key <> ''
+"""
+
+# Reference SQL (DuckDB dialect) for the orders named by key snapshots.
+ORDER_LOOKUP_SQL = """
+WITH s AS (SELECT response_snapshot AS t,
+                  CASE WHEN json_valid(response_snapshot) THEN json_type(response_snapshot) END AS kind
+           FROM idem_keys),
+r AS (SELECT DISTINCT json_extract_string(t, '$.orderId') AS requested_id FROM s
+      WHERE kind = 'OBJECT' AND json_type(t, '$.orderId') = 'VARCHAR'),
+l AS (""" + _LINES_SQL + """)
+SELECT r.requested_id, o.id IS NOT NULL AS found, """ + _ORDER_SQL_COLUMNS + """
+FROM r LEFT JOIN shop_orders o
+  ON regexp_full_match(r.requested_id,
+       '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+ AND o.id = lower(r.requested_id)
+LEFT JOIN l ON l.order_id = o.id
+"""

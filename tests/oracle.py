@@ -20,6 +20,8 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(value):
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)) or type(value).__name__ == "ndarray":
         return tuple(_norm(v) for v in value)
     if value is None or value is pd.NaT or value is pd.NA:

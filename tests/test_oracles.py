@@ -25,6 +25,8 @@ CASES = [
     (catalog_jobs.product_lookup, catalog_jobs.PRODUCT_LOOKUP_SQL),
     (order_jobs.order_report, order_jobs.ORDER_REPORT_SQL),
     (order_jobs.order_dashboard, order_jobs.ORDER_DASHBOARD_SQL),
+    (order_jobs.order_lookup, order_jobs.ORDER_LOOKUP_SQL),
+    (order_jobs.order_lookup_by_key, order_jobs.ORDER_LOOKUP_BY_KEY_SQL),
     (checkout_jobs.payment_settle, checkout_jobs.PAYMENT_SETTLE_SQL),
     (checkout_jobs.purchase_validate, checkout_jobs.PURCHASE_VALIDATE_SQL),
     (checkout_jobs.idempotency_begin, checkout_jobs.IDEMPOTENCY_BEGIN_SQL),
