@@ -186,3 +186,14 @@ LEFT JOIN products p
       || chr(25) || chr(26) || chr(27) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32))
  AND regexp_full_match(p.sku, '[A-Za-z0-9][A-Za-z0-9-]{2,63}')
 """
+
+# Reference SQL (DuckDB dialect) for detail pages of the SKUs order lines name.
+PRODUCT_DETAIL_VIEW_SQL = f"""
+WITH w AS (SELECT DISTINCT product_sku AS requested_sku FROM order_lines),
+rep AS ({PRODUCT_REPORT_SQL})
+SELECT w.requested_sku, rep.sku IS NOT NULL AS found, rep.name, rep.description, rep.category_label,
+       rep.price_label, rep.in_stock, rep.weight_label
+FROM w LEFT JOIN rep
+  ON rep.sku = trim(w.requested_sku, {" || ".join(f"chr({i})" for i in range(33))})
+ AND regexp_full_match(rep.sku, '[A-Za-z0-9][A-Za-z0-9-]{{2,63}}')
+"""

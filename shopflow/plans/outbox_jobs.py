@@ -72,3 +72,28 @@ SELECT *, CAST(row_number() OVER (PARTITION BY aggregate_type, aggregate_id
                                   ORDER BY created_at, id) AS INTEGER) AS position
 FROM outbox_events WHERE aggregate_type = 'product'
 """
+
+# Reference SQL (DuckDB dialect) for folding delivery acknowledgements.
+OUTBOX_APPLY_ATTEMPTS_SQL = """
+WITH a AS (SELECT seq, any_value(ts) AS ts, any_value(event_id) AS event_id,
+                  any_value(succeeded) AS succeeded
+           FROM delivery_attempts GROUP BY seq),
+p AS (SELECT a.*, e.retry_count AS r0,
+             sum(CASE WHEN a.succeeded THEN 0 ELSE 1 END) OVER (PARTITION BY a.event_id ORDER BY a.seq) AS fails
+      FROM a JOIN outbox_events e ON e.id = a.event_id AND e.status = 'PENDING'),
+d AS (SELECT event_id,
+             arg_min(succeeded, seq) FILTER (WHERE succeeded OR r0 + fails >= 5) AS ok,
+             arg_min(ts, seq) FILTER (WHERE succeeded OR r0 + fails >= 5) AS at,
+             arg_min(fails, seq) FILTER (WHERE succeeded OR r0 + fails >= 5) AS fails_then,
+             count(*) FILTER (WHERE succeeded OR r0 + fails >= 5) AS ends,
+             sum(CASE WHEN succeeded THEN 0 ELSE 1 END) AS all_fails
+      FROM p GROUP BY event_id)
+SELECT e.id, e.aggregate_type, e.aggregate_id, e.event_type, e.topic, e.payload,
+       CASE WHEN d.ends > 0 AND d.ok THEN 'PUBLISHED' WHEN d.ends > 0 THEN 'FAILED' ELSE e.status END AS status,
+       CAST(CASE WHEN d.ends > 0 THEN e.retry_count + d.fails_then
+                 WHEN d.event_id IS NOT NULL THEN e.retry_count + d.all_fails
+                 ELSE e.retry_count END AS INTEGER) AS retry_count,
+       e.created_at,
+       CASE WHEN d.ends > 0 THEN d.at ELSE e.processed_at END AS processed_at
+FROM outbox_events e LEFT JOIN d ON d.event_id = e.id
+"""

@@ -23,6 +23,8 @@ CASES = [
     (catalog_jobs.page_summary, catalog_jobs.PAGE_SUMMARY_SQL),
     (catalog_jobs.product_report, catalog_jobs.PRODUCT_REPORT_SQL),
     (catalog_jobs.product_lookup, catalog_jobs.PRODUCT_LOOKUP_SQL),
+    (catalog_jobs.product_detail_view, catalog_jobs.PRODUCT_DETAIL_VIEW_SQL),
+    (outbox_jobs.outbox_apply_attempts, outbox_jobs.OUTBOX_APPLY_ATTEMPTS_SQL),
     (order_jobs.order_report, order_jobs.ORDER_REPORT_SQL),
     (order_jobs.order_dashboard, order_jobs.ORDER_DASHBOARD_SQL),
     (order_jobs.order_lookup, order_jobs.ORDER_LOOKUP_SQL),
