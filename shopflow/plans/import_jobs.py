@@ -151,3 +151,20 @@ SELECT j.event_id, j.import_job_id,
 FROM j LEFT JOIN f ON f.import_job_id = j.import_job_id
 LEFT JOIN import_jobs s ON s.id = j.import_job_id
 """
+
+# Reference SQL (DuckDB dialect) for every job's stored rejects in row order.
+IMPORT_ERROR_LIST_SQL = """
+WITH e AS (
+  SELECT *, CASE WHEN json_valid(error_reason) THEN json_type(error_reason) END AS kind FROM import_errors),
+x AS (
+  SELECT *, CASE WHEN kind = 'ARRAY'
+                 THEN coalesce(list_bool_and(list_transform(json_extract(error_reason, '$[*]'),
+                                                            lambda v: json_type(v) = 'VARCHAR')), true)
+                 ELSE false END AS strings
+  FROM e)
+SELECT import_job_id, row_number,
+       CAST(row_number() OVER (PARTITION BY import_job_id ORDER BY row_number, id) AS INTEGER) AS position,
+       raw_line,
+       CASE WHEN strings THEN json_extract_string(error_reason, '$[*]') ELSE [error_reason] END AS reasons
+FROM x
+"""

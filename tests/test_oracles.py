@@ -18,6 +18,7 @@ CASES = [
     (catalog_jobs.product_search, catalog_jobs.PRODUCT_SEARCH_SQL),
     (catalog_jobs.product_search_count, catalog_jobs.PRODUCT_SEARCH_COUNT_SQL),
     (import_jobs.import_audit_log, import_jobs.IMPORT_AUDIT_LOG_SQL),
+    (import_jobs.import_error_list, import_jobs.IMPORT_ERROR_LIST_SQL),
     (order_jobs.product_sales, order_jobs.PRODUCT_SALES_SQL),
     (catalog_jobs.product_page, catalog_jobs.PRODUCT_PAGE_SQL),
     (catalog_jobs.page_summary, catalog_jobs.PAGE_SUMMARY_SQL),
