@@ -82,3 +82,28 @@ def test_lookup(spark):
     got = {r.requested_sku: r for r in cat.product_lookup(requests, _products(spark)).collect()}
     assert got[" A-001 "].found and got[" A-001 "].id == 1
     assert not got["A-004"].found and not got["a-001"].found and not got["-x"].found
+
+
+def test_pages_cover_every_match_once(spark, sf001):
+    from shopflow.plans import catalog_jobs
+
+    products = spark.read.parquet(f"{sf001}/products.parquet")
+    matches = cat.product_search(products, "a", None)
+    total = matches.count()
+    bar = cat.page_bar(total, 0, 7)
+    seen = []
+    for page in range(bar.total_pages):
+        rows = catalog_jobs.product_dashboard(spark, sf001, "a", None, page, 7).collect()
+        assert all(r.total == total for r in rows)
+        seen.extend(r.id for r in rows)
+    assert len(seen) == total and set(seen) == {r.id for r in matches.select("id").collect()}
+
+
+def test_status_filters_partition_orders(spark, sf001):
+    from shopflow.operators import orders as ops
+
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    confirmed = {r.id for r in ops.order_filter(orders, "CONFIRMED").select("id").collect()}
+    rejected = {r.id for r in ops.order_filter(orders, " rejected").select("id").collect()}
+    everything = {r.id for r in orders.select("id").collect()}
+    assert not confirmed & rejected and confirmed | rejected == everything
