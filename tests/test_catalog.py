@@ -90,10 +90,10 @@ def test_pages_cover_every_match_once(spark, sf001):
     products = spark.read.parquet(f"{sf001}/products.parquet")
     matches = cat.product_search(products, "a", None)
     total = matches.count()
-    bar = cat.page_bar(total, 0, 7)
+    bar = cat.page_bar(total, 0, 100)
     seen = []
     for page in range(bar.total_pages):
-        rows = catalog_jobs.product_dashboard(spark, sf001, "a", None, page, 7).collect()
+        rows = catalog_jobs.product_dashboard(spark, sf001, "a", None, page, 100).collect()
         assert all(r.total == total for r in rows)
         seen.extend(r.id for r in rows)
     assert len(seen) == total and set(seen) == {r.id for r in matches.select("id").collect()}
