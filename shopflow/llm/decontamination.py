@@ -144,3 +144,32 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_colum
         result = (stored(result, "passages") if block else result).mapInArrow(
             _scan(index, go_on=block + 1 < blocks), f"id {kind}, text string, n_words long, spans {_SPANS}, items array<string>")
     return result.select(F.col("id").alias(id_column), "n_words", "spans", "items")
+
+
+def _clean_rows(index, column: str):
+    def clean_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, column):
+                _, text, _ = index.value.hits(find_words(part.column(column), _WORDS))
+                keep = np.ones(part.num_rows, dtype=bool)
+                keep[text] = False
+                yield part.filter(pa.array(keep))
+    return clean_rows
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_column: str = "text",
+                      item_text_column: str = "text", window: int = 10) -> DataFrame:
+    """The rows, with all their columns, that share no window of ``window`` words with a benchmark item.
+
+    Items shorter than a window are ignored here: a few common words would
+    otherwise reject most of a corpus.
+    """
+    spark = documents.sparkSession
+    blocks = 1 + text_bytes(benchmark, item_text_column) // BLOCK_BYTES
+    items = benchmark.select(F.col(item_text_column).alias("text")).where("text is not null")
+    for block in range(blocks):
+        texts = [r.text for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()]
+        index = PassageIndex([None] * len(texts), texts, window)
+        index.tables = {size: table for size, table in index.tables.items() if size == window}
+        documents = documents.mapInArrow(_clean_rows(spark.sparkContext.broadcast(index), text_column), documents.schema)
+    return documents

@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.decontamination import find_benchmark_passages
+from shopflow.llm.language import fit_languages, predict_languages
 from shopflow.llm.near_duplicates import near_duplicates
+from shopflow.llm.neighbours import nearest_neighbours
 from shopflow.llm.packing import pack_documents
+from shopflow.llm.personal_data import ADDED_KINDS, BASE_KINDS, find_personal_data
+from shopflow.llm.quality import fit_quality, score_quality
 from shopflow.llm.repeated_text import remove_repeated_text
+from shopflow.llm.toxicity import fit_toxicity, score_toxicity
+from shopflow.llm.warc import read_archives, write_archives
+from shopflow.session import new_run_dir
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -48,3 +55,58 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def fold(modulus: int, column: str = "doc_id"):
+    """The fold of a row, from a checksum of its id; a row without an id is in none."""
+    return F.crc32(F.col(column).cast("string")) % modulus
+
+
+def _judged(scores: DataFrame, held_out) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned without the fold that is held out for measuring."""
+    documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    model = fit_quality(documents, labels.where(fold(3) != 1))
+    return _judged(score_quality(documents, model), fold(3) == 1)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned without the fold that is held out for measuring."""
+    documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    model = fit_toxicity(documents, labels.where(fold(5) != 0))
+    return _judged(score_toxicity(documents, model), fold(5) == 0)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned without the fold that is held out for measuring."""
+    documents = read(spark, root, "documents")
+    found = predict_languages(documents, fit_languages(documents.where(fold(5) != 0)))
+    return found.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: how much of each kind, and where."""
+    found = find_personal_data(read(spark, root, "documents"))
+    names = F.array(*[F.lit(k) for k in BASE_KINDS + ADDED_KINDS])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(BASE_KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back, and report every record."""
+    archives = write_archives(read(spark, root, "pages"), new_run_dir(spark, "warc"))
+    return read_archives(archives).where("last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth embedding, out of all embeddings."""
+    return nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, count=20)

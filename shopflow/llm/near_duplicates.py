@@ -187,3 +187,21 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     component = F.coalesce("component", "id")
     return result.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
                          F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         size: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns: the one with the smallest id.
+
+    Of rows that repeat an id, one stays.  Rows without an id all stay.
+    """
+    groups = stored(near_duplicates(documents, id_column, text_column, size, percent).select(
+        F.col(id_column).alias("id"), "kept").where("id is not null"), "groups")
+    gone = groups.where("not kept").select("id").distinct()
+    own = F.col(id_column).cast("long")
+    left = documents.join(gone, own == gone.id, "left_anti")
+    repeated = groups.where("kept").groupBy("id").count().where("count > 1").select("id")
+    if repeated.isEmpty():
+        return left
+    single = left.join(repeated, own == repeated.id, "left_semi").dropDuplicates([id_column])
+    return left.join(repeated, own == repeated.id, "left_anti").unionByName(single)

@@ -33,7 +33,7 @@ Filling = tuple[int, ...]
 Plan = list[tuple[Filling, int]]  # lengths that share a sequence, and how many such sequences
 FILLINGS = 12  # fillings tried for one largest piece
 STEPS = 400  # search steps for one filling list
-BRANCHES = 20_000  # fillings placed in all before the best packing so far is taken
+BRANCHES = 1500  # fillings placed after the first whole packing before the best one is taken
 
 
 def best_fit(counts: Counter, capacity: int) -> Plan:
@@ -121,8 +121,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
     placed: Plan = []
     # One level per placed filling: fillings still to try, then what to undo.
     levels: list[list[Filling]] = []
-    used = branches = left = 0
-    left = total
+    used, left, branches, whole = 0, total, 0, False
 
     def options() -> list[Filling]:
         lengths = sorted((k for k, n in counts.items() if n), reverse=True)
@@ -135,10 +134,11 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
     while fewest > least and branches < BRANCHES:
         if len(levels) == len(placed):
             if not left:
+                whole = True
                 if used < fewest:
                     best, fewest = list(placed), used
                 levels.append([])
-            elif used - (-left // capacity) >= fewest:  # more waste than the best packing has
+            elif whole and used - (-left // capacity) >= fewest:  # more waste than the best packing has
                 levels.append([])
             else:
                 levels.append(options())
@@ -149,7 +149,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
             for k, n in need.items():
                 counts[k] -= n * times
             placed.append((filling, times))
-            used, left, branches = used + times, left - times * sum(filling), branches + 1
+            used, left, branches = used + times, left - times * sum(filling), branches + whole
         else:
             levels.pop()
             if not placed:
