@@ -26,16 +26,23 @@ def weight_label(weight: Column) -> Column:
     return F.concat(plain_weight(weight), F.lit(" kg"))
 
 
-def utc_text(ts: Column, pattern: str) -> Column:
-    """Format a timestamp in UTC whatever the session time zone is."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+def _utc_text(ts: Column, length: int) -> Column:
+    """The first characters of ``yyyy-MM-dd HH:mm:ss`` in UTC.
+
+    The time is counted from 1970 without a zone: formatting in the session's
+    zone would skip or repeat an hour where its clocks change.
+    """
+    seconds = F.unix_seconds(ts)
+    local = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        F.floor(seconds / 86400).cast("int"), F.lit(0), F.lit(0), F.pmod(seconds, F.lit(86400)).cast("decimal(18,6)"))
+    return F.substring(local.cast("string"), 1, length)
 
 
 def minute_label(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm`` in UTC, seconds dropped."""
-    return utc_text(ts, "yyyy-MM-dd HH:mm")
+    return _utc_text(ts, 16)
 
 
 def second_label(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC, a dash for null."""
-    return F.coalesce(utc_text(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("-"))
+    return F.coalesce(_utc_text(ts, 19), F.lit("-"))

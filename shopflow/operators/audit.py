@@ -43,7 +43,8 @@ def _row_rules(df: DataFrame, table: str, rules: dict[str, F.Column]) -> DataFra
 
 
 def _unique_rule(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
-    dupes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    """Rows beyond the first of each key; as in SQL, a key with a null repeats nothing."""
+    dupes = df.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     return dupes.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit("unique(" + ",".join(cols) + ")").alias("rule"), "violations")
 
@@ -72,6 +73,7 @@ def constraint_audit(products: DataFrame, orders: DataFrame, lines: DataFrame, k
         _row_rules(orders, "shop_orders", {
             **_not_null(["id", "status", "total_amount", "payment_token", "idempotency_key", "created_at"]),
             "total_amount>=0": F.col("total_amount") < 0,
+            "length(idempotency_key)<=128": F.length("idempotency_key") > 128,
             "length(payment_token)<=255": F.length("payment_token") > 255,
             "status in (CONFIRMED,REJECTED)": ~F.col("status").isin("CONFIRMED", "REJECTED"),
         }),
@@ -79,6 +81,7 @@ def constraint_audit(products: DataFrame, orders: DataFrame, lines: DataFrame, k
         _unique_rule(orders, "shop_orders", ["idempotency_key"]),
         _row_rules(lines, "order_lines", {
             **_not_null(["id", "order_id", "product_sku", "quantity", "unit_price"]),
+            "length(product_sku)<=64": F.length("product_sku") > 64,
             "quantity>0": F.col("quantity") <= 0,
             "unit_price>=0": F.col("unit_price") < 0,
         }),
@@ -92,6 +95,7 @@ def constraint_audit(products: DataFrame, orders: DataFrame, lines: DataFrame, k
         _row_rules(jobs, "import_jobs", {
             **_not_null(["id", "file_reference", "original_filename", "status", "total_rows",
                          "accepted_rows", "rejected_rows", "created_at"]),
+            "length(original_filename)<=255": F.length("original_filename") > 255,
             "status in (PENDING,PROCESSING,COMPLETED,FAILED)":
                 ~F.col("status").isin("PENDING", "PROCESSING", "COMPLETED", "FAILED"),
             "total_rows>=0": F.col("total_rows") < 0,
@@ -108,6 +112,10 @@ def constraint_audit(products: DataFrame, orders: DataFrame, lines: DataFrame, k
         _row_rules(outbox, "outbox_events", {
             **_not_null(["id", "aggregate_type", "aggregate_id", "event_type", "topic", "payload",
                          "status", "retry_count", "created_at"]),
+            "length(aggregate_type)<=64": F.length("aggregate_type") > 64,
+            "length(aggregate_id)<=255": F.length("aggregate_id") > 255,
+            "length(event_type)<=128": F.length("event_type") > 128,
+            "length(topic)<=255": F.length("topic") > 255,
             "retry_count>=0": F.col("retry_count") < 0,
             "status in (PENDING,PUBLISHED,FAILED)": ~F.col("status").isin("PENDING", "PUBLISHED", "FAILED"),
         }),

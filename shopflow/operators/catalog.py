@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.json import parse_json_text
 from shopflow.functions.category import code_for_label_param, is_code, label_for_code
 from shopflow.functions.labels import money_label, plain_money, plain_weight, weight_label
 from shopflow.functions.text import is_sku, jtrim
@@ -249,7 +250,7 @@ def catalog_json_load(documents: DataFrame) -> LoadedCatalog:
     Otherwise ``ok`` with typed, trimmed, rounded values.
     """
     # Parse each document once; every check below reads the parsed value.
-    documents = documents.select("document", F.try_parse_json(F.col("document")).alias("_v"))
+    documents = documents.select("document", parse_json_text(F.col("document")).alias("_v"))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     strings_ok = [_kind(v, f) == "STRING" for f in _STRING_FIELDS]

@@ -8,12 +8,11 @@ each, instead of one window partition.
 
 ``allocate_in_order`` serves requests per key in ``seq`` order, all or
 nothing each, from a finite capacity (stock).  A refused request takes
-nothing, so this is not a running sum.  It is solved exactly in rounds: with
-a running sum over the remaining candidates, every request before the first
-overflow fits; the first overflow is refused, the capacity left is smaller
-than that request, and every later request larger than the capacity left can
-never fit.  Each round is a distributed prefix sum; keys with few candidates
-left finish in a bounded per-key fold on the JVM.
+nothing, so this is not a running sum.  It is solved exactly in rounds.  With
+a capacity from 2**k on and below 2**(k+1), every request below 2**k fits until
+the capacity first falls below 2**k, and the first larger request that fits
+takes it there too.  One prefix sum over the small requests finds that point,
+so a round lowers k by at least one, whatever the number of requests.
 """
 
 from __future__ import annotations
@@ -60,76 +59,37 @@ def position_in_group(df: DataFrame, key, order, out: str, bucket: int) -> DataF
     return counted.withColumn(out, (F.col("_before") + 1).cast("int")).drop("_before")
 
 
-def fold_in_order(rows: DataFrame, key: str) -> DataFrame:
-    """Exact in-order, all-or-nothing allocation for keys with few candidates.
-
-    ``rows``: ``key, seq, quantity, cap``.  Each key's candidates are
-    gathered into one sorted array (callers bound its length) and folded
-    with the ``aggregate`` higher-order function, on the JVM.  The fold
-    carries the capacity left and appends only the requests it serves.
-    """
-    grouped = rows.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("seq", "quantity"))).alias("_asks"),
-        F.first("cap").alias("_cap"))
-    start = F.struct(F.col("_cap").alias("cap"), F.array().cast("array<bigint>").alias("taken"))
-
-    def step(acc, ask):
-        fits = ask["quantity"] <= acc["cap"]
-        return F.when(fits, F.struct((acc["cap"] - ask["quantity"]).alias("cap"),
-                                     F.concat(acc["taken"], F.array(ask["seq"])).alias("taken"))
-                      ).otherwise(acc)
-
-    served = grouped.select(key, F.explode(F.aggregate("_asks", start, step)["taken"]).alias("seq"))
-    return served.join(rows.select(key, "seq", "quantity"), [key, "seq"])
-
-
 def allocate_in_order(candidates: DataFrame, capacity: DataFrame, key: str = "sku",
-                      fold_limit: int = 10_000, bucket: int = DEFAULT_BUCKET,
-                      stored_input: bool = False) -> DataFrame:
+                      bucket: int = DEFAULT_BUCKET, stored_input: bool = False) -> DataFrame:
     """Return ``key, seq, quantity`` of the candidates that get their quantity.
 
     ``candidates``: ``key, seq, quantity`` (quantity > 0) of requests that
     would take stock if enough is left.  ``capacity``: ``key, cap``, one row
-    per key.  The first round is a distributed prefix over all keys; it
-    settles every key whose demand fits and the bulk of every hot key.  In
-    later rounds, keys with at most ``fold_limit`` candidates left finish in
-    ``fold_in_order``; larger ones take another distributed round.  Every
-    round settles a key or strictly lowers its capacity, so the loop ends.
-    Round state is checkpointed to the shared folder, so no round recomputes
-    an earlier one; ``stored_input`` says the candidates already come from
-    stored data and need no checkpoint of their own.
+    per key.  Round state is checkpointed to the shared folder, so no round
+    recomputes an earlier one; ``stored_input`` says the candidates already
+    come from stored data and need no checkpoint of their own.
     """
-    spark = candidates.sparkSession
-    shared_root(spark)
+    shared_root(candidates.sparkSession)
     rows = candidates.select(key, "seq", "quantity")
     rows = rows if stored_input else rows.checkpoint()
-    state = capacity.select(key, F.col("cap").cast("bigint").alias("cap"),
-                            F.lit(-1).cast("bigint").alias("after"))
-    taken_parts = []
-    first_round = True
+    state = capacity.select(key, F.col("cap").cast("bigint").alias("cap"), F.lit(-1).cast("bigint").alias("after"))
+    taken: DataFrame | None = None
     while True:
-        open_rows = (rows.join(state, key)
-                     .filter((F.col("seq") > F.col("after")) & (F.col("quantity") <= F.col("cap")))
-                     .select(key, "seq", "quantity", "cap"))
-        work = open_rows
-        if not first_round:
-            counts = open_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            big = counts.filter(F.col("_n") > fold_limit).select(key).checkpoint()
-            taken_parts.append(fold_in_order(open_rows.join(big, key, "left_anti"), key))
-            if big.isEmpty():
-                break
-            work = open_rows.join(big, key, "left_semi")
-        first_round = False
-        pref = exclusive_prefix_sum(work, key, "seq", "quantity", "_before", bucket).checkpoint()
-        fits = F.col("_before") + F.col("quantity") <= F.col("cap")
-        taken_parts.append(pref.filter(fits).select(key, "seq", "quantity"))
-        overflow = pref.filter(~fits).groupBy(key).agg(
-            F.min_by(F.struct("seq", "_before", "cap"), "seq").alias("o"))
-        state = overflow.select(key, (F.col("o.cap") - F.col("o._before")).alias("cap"),
-                                F.col("o.seq").alias("after")).filter(F.col("cap") > 0).checkpoint()
+        # The largest power of two within the capacity parts small requests from large ones.
+        floor = F.expr("shiftleft(1L, length(bin(cap)) - 1)")
+        work = rows.join(state, key).filter(
+            (F.col("seq") > F.col("after")) & (F.col("quantity") <= F.col("cap"))).withColumn("floor", floor)
+        small = F.col("quantity") < F.col("floor")
+        work = exclusive_prefix_sum(work, key, "seq", F.when(small, F.col("quantity")).otherwise(0), "_before",
+                                    bucket).checkpoint()
+        left = F.col("cap") - F.col("_before") - F.col("quantity")
+        falls = F.when(small, left < F.col("floor")).otherwise(left >= 0)
+        ends = work.filter(falls).groupBy(key).agg(
+            F.min_by(F.struct("seq", left.alias("cap")), "seq").alias("end")).checkpoint()
+        before_end = F.col("end").isNull() | (F.col("seq") < F.col("end.seq"))
+        served = work.join(ends, key, "left").filter(
+            (small & before_end) | (F.col("seq") == F.col("end.seq"))).select(key, "seq", "quantity")
+        taken = served if taken is None else taken.unionByName(served)
+        state = ends.select(key, F.col("end.cap").alias("cap"), F.col("end.seq").alias("after")).filter("cap > 0")
         if state.isEmpty():
-            break
-    result = taken_parts[0]
-    for part in taken_parts[1:]:
-        result = result.unionByName(part)
-    return result
+            return taken

@@ -25,7 +25,8 @@ RAW_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in FEED_
                           + [T.StructField("_corrupt_record", T.StringType(), True)])
 
 # One RFC 4180 field: quoted (with doubled inner quotes) or bare.
-_FIELD = r'(?:\A|,)("(?:[^"]|"")*"|[^,]*)'
+# Repeats are possessive: a long field then needs no stack to step back into.
+_FIELD = r'(?:\A|,)("(?:[^"]|"")*+"|[^,]*+)'
 
 
 def record_fields(record: F.Column) -> F.Column:
@@ -41,6 +42,11 @@ def path_key(path: F.Column) -> F.Column:
     return F.regexp_replace(F.regexp_replace(path, r"\A/", "file:/"), r"\Afile:/+", "file:/")
 
 
+def reported_path(path: F.Column) -> F.Column:
+    """The plain path behind the URL-escaped one that Spark reports for a row's file."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_feed_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Raw records of feed files with ``file_path`` and ``row_number`` (from 1 per file)."""
     raw = (spark.read.schema(RAW_SCHEMA)
@@ -49,7 +55,7 @@ def read_feed_records(spark: SparkSession, paths: list[str]) -> DataFrame:
            .option("mode", "PERMISSIVE").option("nullValue", _NO_NULL_TEXT)
            .option("encoding", "UTF-8")
            .csv(paths)
-           .select(*FEED_FIELDS, "_corrupt_record", F.col("_metadata.file_path").alias("file_path"),
+           .select(*FEED_FIELDS, "_corrupt_record", reported_path(F.col("_metadata.file_path")).alias("file_path"),
                    F.monotonically_increasing_id().alias("_mid")))
     # Records of one file are read in order by one task, so their ids are
     # consecutive: the row number is the distance to the file's first id.

@@ -12,9 +12,8 @@ capacities = st.fixed_dictionaries({k: st.integers(0, 40) for k in "ABC"})
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=requests, caps=capacities, fold_limit=st.sampled_from([0, 2, 10_000]),
-       bucket=st.sampled_from([1, 4, 1 << 20]))
-def test_allocation_equals_brute_force(spark, rows, caps, fold_limit, bucket):
+@given(rows=requests, caps=capacities, bucket=st.sampled_from([1, 4, 1 << 20]))
+def test_allocation_equals_brute_force(spark, rows, caps, bucket):
     indexed = [(key, seq, qty) for seq, (key, qty) in enumerate(rows)]
     left, expected = dict(caps), set()
     for key, seq, qty in indexed:
@@ -23,7 +22,7 @@ def test_allocation_equals_brute_force(spark, rows, caps, fold_limit, bucket):
             expected.add(seq)
     cand = spark.createDataFrame(indexed, "sku string, seq bigint, quantity int")
     cap = spark.createDataFrame(list(caps.items()), "sku string, cap int")
-    got = allocate_in_order(cand, cap, fold_limit=fold_limit, bucket=bucket).collect()
+    got = allocate_in_order(cand, cap, bucket=bucket).collect()
     assert {r.seq for r in got} == expected
     used = {}
     for r in got:

@@ -26,8 +26,7 @@ def test_allocation_matches_brute_force_over_many_rounds(spark):
     caps["HOT"] = 900
     cand = spark.createDataFrame(rows, "sku string, seq bigint, quantity int")
     cap = spark.createDataFrame(list(caps.items()), "sku string, cap int")
-    # Tiny buckets and fold limit force several distributed rounds.
-    got = {r.seq for r in allocate_in_order(cand, cap, fold_limit=5, bucket=64).collect()}
+    got = {r.seq for r in allocate_in_order(cand, cap, bucket=64).collect()}
     assert got == brute_force(rows, caps)
 
 
