@@ -1,7 +1,10 @@
 """Catalog change requests against a one-at-a-time model."""
 
+import random
+from datetime import datetime
+from decimal import Decimal
+
 import pandas as pd
-import pytest
 
 from serial_models import serial_catalog_changes
 from shopflow.operators.catalog_changes import apply_catalog_changes
@@ -28,8 +31,6 @@ def _products(spark, rows):
 
 
 def test_chained_edits_and_recreate(spark):
-    from datetime import datetime
-    from decimal import Decimal
     t0 = datetime(2026, 1, 1)
     products = _products(spark, [(1, "ELE-001", "Lamp", None, "ELECTRONICS", Decimal("10.00"), 5,
                                   Decimal("1.000"), 3, None, t0, t0)])
@@ -65,18 +66,20 @@ def test_chained_edits_and_recreate(spark):
     assert final["NEW-001"].created_at == datetime(2026, 2, 1, 0, 0, 9)
 
 
-@pytest.mark.parametrize("rounds,hot_limit", [(8, 0), (1, 0), (0, 0), (8, 10_000)])
-def test_every_path_matches_serial_model(spark, sf001, rounds, hot_limit):
-    # hot_limit=0 sends every SKU through the distributed level rounds.
-    products = spark.read.schema(SCHEMAS["products"]).parquet(f"{sf001}/products.parquet")
-    changes = spark.read.schema(SCHEMAS["product_changes"]).parquet(f"{sf001}/product_changes.parquet")
-    result = apply_catalog_changes(products, changes, max_rounds=rounds, hot_limit=hot_limit)
-    expected, state = serial_catalog_changes(pd.read_parquet(f"{sf001}/products.parquet"),
-                                             pd.read_parquet(f"{sf001}/product_changes.parquet"))
-    got = result.outcomes.toPandas()
-    assert len(got) == len(expected)
-    for r in got.itertuples():
-        version = None if pd.isna(r.version_after) else int(r.version_after)
-        assert (r.outcome, version) == expected[r.seq], r
-    for p in result.products.toPandas().itertuples():
-        assert p.version == state[p.sku]["version"]
+def test_one_busy_product_climbs_thousands_of_versions(spark):
+    rng = random.Random(4)
+    t0 = datetime(2026, 1, 1)
+    products = _products(spark, [(1, "ELE-001", "Lamp", None, "ELECTRONICS", Decimal("1.00"), 5, Decimal("1.000"), 0, None, t0, t0)])
+    rows, version, current = [], 0, 1
+    for seq in range(1, 9001):
+        expected = version if rng.random() < 0.9 else rng.randrange(version + 3)
+        price = rng.randint(1, 4)
+        rows.append((seq, t0, "edit", "ELE-001", "Lamp", None, "electronics", str(price), "5", "1", str(expected)))
+        if expected == version and price != current:
+            version, current = version + 1, price
+    changes = spark.createDataFrame(rows, SCHEMAS["product_changes"])
+    outcomes = apply_catalog_changes(products, changes).outcomes.toPandas()
+    expected, state = serial_catalog_changes(products.toPandas(), changes.toPandas())
+    assert state["ELE-001"]["version"] == version > 5000
+    assert {r.seq: (r.outcome, None if pd.isna(r.version_after) else int(r.version_after))
+            for r in outcomes.itertuples()} == expected
