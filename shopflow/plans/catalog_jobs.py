@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import catalog as cat
-from shopflow.operators.catalog_changes import apply_catalog_changes
+from shopflow.operators.catalog_changes import apply_catalog_changes, version_history
 from shopflow.operators import validation as val
 from shopflow.plans.common import output_dir, store, tables
 
@@ -124,6 +124,14 @@ def catalog_change_apply(spark: SparkSession, root: str, out_dir: str | None = N
     return outcomes.select("seq", "action", "sku", "outcome", "version_after")
 
 
+def product_version_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every state each product has had, from the stored one through all change requests."""
+    products, changes = tables(spark, root, "products", "product_changes")
+    out = output_dir(spark, "version-history", out_dir)
+    result = apply_catalog_changes(products, changes, materialize=lambda df, name: store(spark, df, out, name))
+    return version_history(products, result.decided)
+
+
 # Reference SQL (DuckDB dialect) for the search jobs with default parameters:
 # text ' de_k ' (a pattern: '_' matches one character), category 'Home & Office'.
 PRODUCT_SEARCH_SQL = """

@@ -83,3 +83,17 @@ def test_one_busy_product_climbs_thousands_of_versions(spark):
     assert state["ELE-001"]["version"] == version > 5000
     assert {r.seq: (r.outcome, None if pd.isna(r.version_after) else int(r.version_after))
             for r in outcomes.itertuples()} == expected
+
+
+def test_version_history_is_gapless_and_ends_in_the_final_catalog(spark, data_root, tmp_path):
+    for scale in ("sf0.01", "odd"):
+        root = f"{data_root}/{scale}"
+        history = catalog_jobs.product_version_history(spark, root).toPandas()
+        catalog_jobs.catalog_change_apply(spark, root, str(tmp_path / scale))
+        final = spark.read.parquet(str(tmp_path / scale / "products")).toPandas()
+        current = history[history.to_seq.isna()]
+        columns = ["sku", "version", "name", "category", "price", "stock"]
+        assert sorted(map(str, current[columns].itertuples(index=False))) == sorted(map(str, final[columns].itertuples(index=False)))
+        for _, states in history[history.groupby("sku").sku.transform("size") > 1].sort_values("version").groupby("sku"):
+            assert list(states.version) == list(range(states.version.iloc[0], states.version.iloc[0] + len(states)))
+            assert list(states.to_seq)[:-1] == list(states.from_seq)[1:]
