@@ -85,15 +85,11 @@ def check_page(page: int, size: int) -> tuple[int, int]:
 def top_page(rows: DataFrame, order: list, page: int, size: int) -> DataFrame:
     """Rows at sort positions ``page*size .. page*size+size-1`` with ``position``.
 
-    Uses a bounded top-k (``limit`` after ``orderBy``), then numbers the at
-    most ``(page+1)*size`` survivors.
+    Earlier pages are skipped while sorting; only the page itself is numbered.
     """
     page, size = check_page(page, size)
-    head = rows.orderBy(*order).limit((page + 1) * size)
-    numbered = head.withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
-    return (numbered.filter(F.col("_rank") > page * size)
-            .withColumn("position", (F.col("_rank") - page * size).cast("int"))
-            .drop("_rank"))
+    paged = rows.orderBy(*order).offset(page * size).limit(size)
+    return paged.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
 def product_page(matches: DataFrame, page: int = 0, size: int = DEFAULT_PRODUCT_PAGE) -> DataFrame:

@@ -3,8 +3,8 @@
 The import is set-based: every running job's records are validated in one
 projection, rejects and accepted rows split by a join against soft-deleted
 SKUs, and the catalog merge is one ``groupBy("sku")`` with ``max_by`` /
-``min_by`` partial aggregates followed by a full outer join, so a SKU
-repeated across a huge feed is combined map-side before any shuffle.
+``min_by`` partial aggregates, so a SKU repeated across a huge feed is
+combined map-side before any shuffle.
 """
 
 from __future__ import annotations
@@ -40,14 +40,20 @@ class ScreenedFeed(NamedTuple):
     new_rejects: DataFrame
 
 
-def screen_feed(feed_rows: DataFrame, products: DataFrame) -> ScreenedFeed:
-    """Validate records and reject valid ones whose SKU is soft-deleted."""
+def screen_feed(feed_rows: DataFrame, products: DataFrame, materialize=None) -> ScreenedFeed:
+    """Validate records and reject valid ones whose SKU is soft-deleted.
+
+    ``materialize(df, name)`` may store the checked records and return them
+    read back; whatever is built from them then validates nothing again.
+    """
     checked = feed_validate(feed_rows, keep=["ts", "raw_line"])
     gone = deleted_skus(products).select(F.col("sku"), F.lit(True).alias("_deleted"))
     checked = checked.join(gone, "sku", "left").withColumn(
         "reasons",
         F.when((F.size("reasons") == 0) & F.col("_deleted").isNotNull(),
                F.array(F.lit("DELETED_SKU"))).otherwise(F.col("reasons"))).drop("_deleted")
+    if materialize:
+        checked = materialize(checked, "checked_feed")
     accepted = checked.filter(F.size("reasons") == 0)
     rejects = checked.filter(F.size("reasons") > 0).select(
         "seq", "import_job_id", "row_number", "raw_line", "reasons")
@@ -80,8 +86,33 @@ def reject_records(rejects: DataFrame, new_rejects: DataFrame, id_base: int) ->
                         "raw_line", F.to_json("reasons").alias("error_reason"))
 
 
-def product_upsert(products: DataFrame, accepted: DataFrame, id_base: int) -> DataFrame:
-    """Merge accepted rows into the catalog by SKU.
+def feed_effects(accepted: DataFrame) -> DataFrame:
+    """What accepted rows do to the catalog, one row per SKU.
+
+    Holds the number of rows, the ``seq`` and time of the first and last row,
+    and the last row's values.  Effects of separate sets of rows can be put
+    together by ``combine_effects`` in any order.
+    """
+    return accepted.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min_by(F.struct("seq", "ts"), "seq").alias("first"),
+        F.max_by(F.struct("seq", "ts", *VALUE_COLUMNS), "seq").alias("last"))
+
+
+def combine_effects(effects: DataFrame) -> DataFrame:
+    """One row per SKU from the effects of several sets of accepted rows."""
+    return effects.groupBy("sku").agg(
+        F.sum("n_rows").alias("n_rows"), F.min_by("first", "first.seq").alias("first"),
+        F.max_by("last", "last.seq").alias("last"))
+
+
+class CatalogMerge(NamedTuple):
+    untouched: DataFrame  # products that no accepted row names
+    changed: DataFrame    # updated and new products
+
+
+def merge_effects(products: DataFrame, effects: DataFrame, id_base: int) -> CatalogMerge:
+    """Merge the effects of accepted rows into the catalog by SKU.
 
     The last row (by ``seq``) supplies the values; every row advances the
     version (existing: ``version + n``, new: ``n - 1``).  New products get id
@@ -93,25 +124,23 @@ def product_upsert(products: DataFrame, accepted: DataFrame, id_base: int) -> Da
     the catalog every join can broadcast, so the catalog is never shuffled,
     and a later filter (such as a search) reaches the untouched scan.
     """
-    per_sku = accepted.groupBy("sku").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.struct(*VALUE_COLUMNS), "seq").alias("_vals"),
-        F.min("seq").alias("_first_seq"),
-        F.min_by("ts", "seq").alias("_first_ts"),
-        F.max_by("ts", "seq").alias("_last_ts"))
-    touched = per_sku.select("sku")
-    untouched = products.join(touched, "sku", "left_anti").select(PRODUCT_COLUMNS)
-    merged = products.join(per_sku, "sku").select(
-        "id", "sku", *[F.col("_vals." + c).alias(c) for c in VALUE_COLUMNS],
-        (F.col("version") + F.col("_n")).cast("int").alias("version"),
-        "deleted_at", "created_at", F.col("_last_ts").alias("updated_at"))
-    created = per_sku.join(products.select("sku"), "sku", "left_anti").select(
-        next_id(id_base, F.col("_first_seq")).alias("id"), "sku",
-        *[F.col("_vals." + c).alias(c) for c in VALUE_COLUMNS],
-        (F.col("_n") - 1).cast("int").alias("version"),
+    values = [F.col("last." + c).alias(c) for c in VALUE_COLUMNS]
+    untouched = products.join(effects.select("sku"), "sku", "left_anti").select(PRODUCT_COLUMNS)
+    updated = products.drop(*VALUE_COLUMNS).join(effects, "sku").select(
+        "id", "sku", *values, (F.col("version") + F.col("n_rows")).cast("int").alias("version"),
+        "deleted_at", "created_at", F.col("last.ts").alias("updated_at"))
+    created = effects.join(products.select("sku"), "sku", "left_anti").select(
+        next_id(id_base, F.col("first.seq")).alias("id"), "sku", *values,
+        (F.col("n_rows") - 1).cast("int").alias("version"),
         F.lit(None).cast("timestamp").alias("deleted_at"),
-        F.col("_first_ts").alias("created_at"), F.col("_last_ts").alias("updated_at"))
-    return untouched.unionByName(merged.select(PRODUCT_COLUMNS)).unionByName(created.select(PRODUCT_COLUMNS))
+        F.col("first.ts").alias("created_at"), F.col("last.ts").alias("updated_at"))
+    return CatalogMerge(untouched, updated.select(PRODUCT_COLUMNS).unionByName(created.select(PRODUCT_COLUMNS)))
+
+
+def product_upsert(products: DataFrame, accepted: DataFrame, id_base: int) -> DataFrame:
+    """The whole catalog after merging accepted rows (see ``merge_effects``)."""
+    merged = merge_effects(products, feed_effects(accepted), id_base)
+    return merged.untouched.unionByName(merged.changed)
 
 
 def import_counters(jobs: DataFrame, feed_rows: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -308,13 +337,11 @@ def registered_events(registered: DataFrame, id_base: int) -> DataFrame:
 
 class ImportRun(NamedTuple):
     summary: DataFrame
-    products: DataFrame
-    errors: DataFrame
-    jobs: DataFrame
-    outbox: DataFrame
+    products: DataFrame   # the whole catalog after the run
+    jobs: DataFrame       # the whole jobs table after the run
     audit: DataFrame
     rejects: DataFrame
-    changed_products: DataFrame
+    effects: DataFrame    # what the accepted rows do to the catalog, per SKU
     new_errors: DataFrame
     new_events: DataFrame
     changed_jobs: DataFrame
@@ -326,37 +353,37 @@ def max_id(df: DataFrame, column: str = "id") -> int:
 
 
 def run_import(jobs: DataFrame, feed_rows: DataFrame, products: DataFrame, errors: DataFrame,
-               outbox: DataFrame, id_bases: tuple[int, int, int] | None = None) -> ImportRun:
+               id_bases: tuple[int, int, int], materialize=None) -> ImportRun:
     """Import every PENDING and PROCESSING job from its feed records.
 
-    Returns the per-job summary, the new contents of every table the import
-    writes (catalog, import errors, jobs, outbox, audit log) and the new or
-    changed rows alone.  ``id_bases`` (products, errors, outbox) default to
-    the largest stored ids; new ids follow them by the record's ``seq``.
+    Returns the per-job summary, the catalog and jobs tables after the run,
+    and the rows it adds to the errors, outbox and audit tables.  New ids
+    follow ``id_bases`` (largest stored id of products, errors and outbox) by
+    the record's ``seq``.  With ``materialize`` (see ``screen_feed``) the feed
+    is read and validated once for all of these.
     """
-    product_base, error_base, outbox_base = id_bases or (max_id(products), max_id(errors), max_id(outbox))
-    todo = running_jobs(jobs).select(F.col("id").alias("import_job_id"))
-    feed = feed_rows.join(todo, "import_job_id", "left_semi")
-    screened = screen_feed(feed, products)
-    rejects = import_rejects(screened.new_rejects, errors)
-    counters = import_counters(jobs, feed, rejects)
-    events = product_imported_events(screened.accepted, outbox_base)
-    new_products = product_upsert(products, screened.accepted, product_base)
-    fresh_errors = reject_records(rejects, screened.new_rejects, error_base)
-    new_jobs = complete_jobs(jobs, counters, feed)
-    emitted = events.groupBy("import_job_id").agg(F.count(F.lit(1)).alias("events"))
+    keep = materialize or (lambda df, name: df)
+    product_base, error_base, outbox_base = id_bases
+    running = running_jobs(jobs)
+    todo = running.select(F.col("id").alias("import_job_id"))
+    screened = screen_feed(feed_rows.join(todo, "import_job_id", "left_semi"), products, materialize)
+    rejects = keep(import_rejects(screened.new_rejects, errors), "import_rejects")
+    counters = keep(import_counters(running, screened.checked, rejects), "import_counters")
+    effects = keep(feed_effects(screened.accepted), "feed_effects")
+    merged = merge_effects(products, effects, product_base)
+    emitted = screened.accepted.groupBy("import_job_id").agg(F.count(F.lit(1)).alias("events"))
     summary = (counters.join(emitted, "import_job_id", "left")
                .select("import_job_id", F.lit("COMPLETED").alias("status"), "total_rows",
                        "accepted_rows", "rejected_rows",
                        F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events")))
-    audit = import_audit_log(new_jobs.join(todo.withColumnRenamed("import_job_id", "id"), "id", "left_semi"))
-    touched = screened.accepted.select("sku").distinct()
-    return ImportRun(summary=summary, products=new_products, errors=errors.unionByName(fresh_errors),
-                     jobs=new_jobs, outbox=outbox.unionByName(events.drop("import_job_id")), audit=audit,
-                     rejects=rejects, changed_products=new_products.join(touched, "sku", "left_semi"),
-                     new_errors=fresh_errors, new_events=events.drop("import_job_id"),
-                     changed_jobs=new_jobs.join(todo.withColumnRenamed("import_job_id", "id"), "id",
-                                                "left_semi"))
+    changed_jobs = keep(complete_jobs(running, counters, screened.checked), "changed_jobs")
+    return ImportRun(summary=summary, products=merged.untouched.unionByName(merged.changed),
+                     jobs=jobs.filter(~F.coalesce(F.col("status").isin(*RUNNING), F.lit(False)))
+                     .unionByName(changed_jobs),
+                     audit=import_audit_log(changed_jobs), rejects=rejects, effects=effects,
+                     new_errors=reject_records(rejects, screened.new_rejects, error_base),
+                     new_events=product_imported_events(screened.accepted, outbox_base).drop("import_job_id"),
+                     changed_jobs=changed_jobs)
 
 
 def reject_reason_summary(errors: DataFrame) -> DataFrame:

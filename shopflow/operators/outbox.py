@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.labels import plain_money
-from shopflow.operators.catalog import top_page
 from shopflow.operators.sequence import exclusive_prefix_sum, position_in_group
 from shopflow.sources.tables import OUTBOX_COLUMNS
 
@@ -97,14 +96,9 @@ def outbox_route(events: DataFrame) -> Routed:
 def outbox_pending(outbox: DataFrame, n: int = DEFAULT_RELAY_BATCH) -> DataFrame:
     """The ``n`` oldest PENDING events (by created_at, then id) with their place."""
     pending = outbox.filter(F.col("status") == "PENDING")
-    paged = top_page(pending, [F.col("created_at"), F.col("id")], 0, n) if n <= 100 else \
-        _top_n(pending, n)
-    return paged.select("position", *OUTBOX_COLUMNS)
-
-
-def _top_n(rows: DataFrame, n: int) -> DataFrame:
-    head = rows.orderBy("created_at", "id").limit(n)
-    return head.withColumn("position", F.row_number().over(Window.orderBy("created_at", "id")))
+    head = pending.orderBy("created_at", "id").limit(n)
+    place = F.row_number().over(Window.orderBy("created_at", "id"))
+    return head.select(place.alias("position"), *OUTBOX_COLUMNS)
 
 
 def outbox_history(outbox: DataFrame, aggregates: DataFrame) -> DataFrame:
@@ -156,8 +150,7 @@ def outbox_apply_attempts(outbox: DataFrame, attempts: DataFrame) -> DataFrame:
         F.when(ended, F.col("d.ts")).otherwise(F.col("processed_at")).alias("processed_at"))
 
 
-def relay_messages(events: DataFrame) -> DataFrame:
-    """Messages for PENDING events: ``topic``, ``key`` (aggregate id), ``value``."""
-    return events.filter(F.col("status") == "PENDING").select(
-        F.col("id").alias("event_id"), "topic", F.col("aggregate_id").alias("key"),
-        F.col("payload").alias("value"))
+def messages_of(events: DataFrame) -> DataFrame:
+    """The message of each event: ``topic``, ``key`` (aggregate id), ``value``."""
+    return events.select(F.col("id").alias("event_id"), "topic", F.col("aggregate_id").alias("key"),
+                         F.col("payload").alias("value"))

@@ -22,23 +22,27 @@ def feed_validate(spark: SparkSession, root: str) -> DataFrame:
     return validate_feed(feed)
 
 
+def _kept_in(spark: SparkSession, out: str):
+    return lambda df, name: store(spark, df, out, name)
+
+
 def import_rejects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Rejects an import run stores, merged with stored ones; writes the errors table."""
     feed, products, errors = tables(spark, root, "feed_rows", "products", "import_errors")
-    screened = imp.screen_feed(feed, products)
     out = output_dir(spark, "import-rejects", out_dir)
-    rejects = store(spark, imp.import_rejects(screened.new_rejects, errors), out, "rejects")
-    append_rows(spark, imp.reject_records(rejects, screened.new_rejects, imp.max_id(errors)), out,
-                "import_errors")
+    new_rejects = store(spark, imp.screen_feed(feed, products).new_rejects, out, "new_rejects")
+    rejects = store(spark, imp.import_rejects(new_rejects, errors), out, "rejects")
+    append_rows(spark, imp.reject_records(rejects, new_rejects, imp.max_id(errors)), out, "import_errors")
     return rejects
 
 
 def product_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Catalog after merging every accepted feed row; writes the products table."""
     products, feed = tables(spark, root, "products", "feed_rows")
-    screened = imp.screen_feed(feed, products)
-    merged = imp.product_upsert(products, screened.accepted, imp.max_id(products))
-    return store(spark, merged, output_dir(spark, "product-upsert", out_dir), "products")
+    out = output_dir(spark, "product-upsert", out_dir)
+    effects = store(spark, imp.feed_effects(imp.screen_feed(feed, products).accepted), out, "feed_effects")
+    merged = imp.merge_effects(products, effects, imp.max_id(products))
+    return store(spark, merged.untouched.unionByName(merged.changed), out, "products")
 
 
 def import_counters(spark: SparkSession, root: str) -> DataFrame:
@@ -52,25 +56,24 @@ def import_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_import(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run every pending and interrupted import and write all affected tables."""
-    jobs, feed, products, errors, outbox = tables(
-        spark, root, "import_jobs", "feed_rows", "products", "import_errors", "outbox_events")
-    run = imp.run_import(jobs, feed, products, errors, outbox)
-    out = output_dir(spark, "feed-import", out_dir)
-    write_import_run(spark, run, out)
-    return spark.read.parquet(f"{out}/import_summary")
-
-
-def write_import_run(spark: SparkSession, run: imp.ImportRun, out: str) -> None:
-    """Store an import run under ``out``: whole ``products`` and ``import_jobs``
-    tables, the new rows of ``import_errors`` and ``outbox_events``, the audit
-    records and the per-job summary."""
-    store(spark, run.rejects, out, "import_rejects")
+    (feed,) = tables(spark, root, "feed_rows")
+    return _import_feed(spark, root, feed, output_dir(spark, "feed-import", out_dir))
+
+
+def _import_feed(spark: SparkSession, root: str, feed: DataFrame, out: str) -> DataFrame:
+    """Import ``feed`` and store under ``out``: whole ``products`` and
+    ``import_jobs`` tables, the new rows of ``import_errors`` and
+    ``outbox_events``, the audit records and the per-job summary."""
+    jobs, products, errors, outbox = tables(
+        spark, root, "import_jobs", "products", "import_errors", "outbox_events")
+    bases = (imp.max_id(products), imp.max_id(errors), imp.max_id(outbox))
+    run = imp.run_import(jobs, feed, products, errors, bases, _kept_in(spark, out))
     store(spark, run.products, out, "products")
     append_rows(spark, run.new_errors, out, "import_errors")
     append_rows(spark, run.new_events, out, "outbox_events")
     store(spark, run.jobs, out, "import_jobs")
     store(spark, run.audit, out, "import_audit")
-    store(spark, run.summary, out, "import_summary")
+    return store(spark, run.summary, out, "import_summary")
 
 
 def catalog_after_import_search(spark: SparkSession, root: str, text: str = "lamp",

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -82,16 +85,39 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table from ``root/<name>.parquet`` with its schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write ``df`` as ``root/<name>.parquet`` and return the path."""
-    path = table_path(root, name)
-    df.write.mode(mode).parquet(path)
-    return path
+def added_path(root: str, name: str) -> str:
+    """Where a run stores the rows it adds to table ``name``."""
+    return os.path.join(root, f"{name}-added.parquet")
+
+
+def _read_if_there(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_table(spark: SparkSession, root: str | Sequence[str], name: str) -> DataFrame:
+    """Read table ``name`` with its schema.
+
+    ``root`` is a folder of tables, or such a folder followed by the output
+    folders of the runs made since, oldest first.  The newest whole copy of
+    the table counts, together with the rows that later runs added to it.
+    """
+    first, *runs = [root] if isinstance(root, str) else root
+    added = []
+    for folder in reversed(runs):
+        new_rows = _read_if_there(spark, added_path(folder, name), name)
+        if new_rows is not None:
+            added.append(new_rows)
+        whole = _read_if_there(spark, table_path(folder, name), name)
+        if whole is not None:
+            break
+    else:
+        whole = spark.read.schema(SCHEMAS[name]).parquet(table_path(first, name))
+    return reduce(DataFrame.unionByName, added, whole)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

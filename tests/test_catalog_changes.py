@@ -20,7 +20,7 @@ def test_catalog_change_apply_matches_serial_model(spark, sf001, out_dir):
     for r in got.itertuples():
         version = None if pd.isna(r.version_after) else int(r.version_after)
         assert (r.outcome, version) == expected[r.seq], r
-    products = spark.read.parquet(f"{out_dir}/products").toPandas()
+    products = spark.read.parquet(f"{out_dir}/products.parquet").toPandas()
     for p in products.itertuples():
         assert p.version == state[p.sku]["version"]
         assert (p.deleted_at is None or pd.isna(p.deleted_at)) == state[p.sku]["live"]

@@ -9,8 +9,8 @@ from decimal import Decimal
 import pandas as pd
 
 from shopflow.operators import imports as imp
-from shopflow.plans import import_jobs
-from shopflow.sources.tables import SCHEMAS
+from shopflow.plans import checkout_jobs, import_jobs
+from shopflow.sources.tables import SCHEMAS, added_path, read_table
 
 T0 = datetime(2026, 1, 1)
 
@@ -66,16 +66,21 @@ def test_feed_import_counts_and_rerun_runs_nothing(spark, sf001, tmp_path):
         assert r.accepted_rows + r.rejected_rows == r.total_rows
         assert r.events == r.accepted_rows and r.status == "COMPLETED"
     # Running again on the written tables finds no job to run.
-    import shutil
-    again = tmp_path / "again"
-    again.mkdir()
-    for name in ("products", "import_jobs"):
-        spark.read.parquet(f"{out}/{name}").write.parquet(str(again / f"{name}.parquet"))
-    for name in ("import_errors", "outbox_events"):
-        base = spark.read.parquet(f"{sf001}/{name}.parquet")
-        base.unionByName(spark.read.parquet(f"{out}/{name}")).write.parquet(str(again / f"{name}.parquet"))
-    shutil.copy(f"{sf001}/feed_rows.parquet", again / "feed_rows.parquet")
-    assert import_jobs.feed_import(spark, str(again), str(tmp_path / "second")).count() == 0
+    assert import_jobs.feed_import(spark, [sf001, out], str(tmp_path / "second")).count() == 0
+
+
+def test_checkout_follows_an_import_on_its_tables(spark, data_root, tmp_path):
+    root = f"{data_root}/sf0.001"
+    imported, sold = str(tmp_path / "import"), str(tmp_path / "checkout")
+    import_jobs.feed_import(spark, root, imported)
+    checkout_jobs.checkout(spark, [root, imported], sold)
+    events = read_table(spark, [root, imported, sold], "outbox_events")
+    added = [spark.read.parquet(added_path(run, "outbox_events")).count() for run in (imported, sold)]
+    assert min(added) > 0
+    assert events.count() == read_table(spark, root, "outbox_events").count() + sum(added)
+    assert events.select("id").distinct().count() == events.count()
+    skus = {r.sku for r in read_table(spark, imported, "products").select("sku").collect()}
+    assert skus == {r.sku for r in read_table(spark, [root, imported, sold], "products").select("sku").collect()}
 
 
 def test_job_transitions(spark):
