@@ -57,9 +57,12 @@ def parse_decimal(trimmed: Column, scale: int) -> Column:
     """The number rounded half-up to ``scale`` places, as decimal(38, scale).
 
     Null for text that is not a number, and also for a number too large for
-    38 digits; ``is_number`` tells the two apart.
+    38 digits; ``is_number`` tells the two apart.  Exponents too long for a
+    decimal's text, such as that of 1e-99999999999, still give 0.
     """
-    return F.when(is_number(trimmed), trimmed.try_cast(f"decimal(38,{scale})"))
+    decimal = f"decimal(38,{scale})"
+    vanishing = F.when(trimmed.try_cast("double") == 0, F.lit(0).cast(decimal))
+    return F.when(is_number(trimmed), F.coalesce(trimmed.try_cast(decimal), vanishing))
 
 
 def parse_integer(trimmed: Column, low: int, high: int, type_name: str) -> Column:

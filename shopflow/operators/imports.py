@@ -187,6 +187,24 @@ def complete_jobs(jobs: DataFrame, counters: DataFrame, feed_rows: DataFrame) ->
         .otherwise(F.col("completed_at")).alias("completed_at"))
 
 
+def numbered_records(records: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Feed rows from scanned file records: ``seq`` and ``ts`` follow their jobs' creation.
+
+    No file has as many as 2**25 records, since each takes a byte or more of
+    an upload of at most 20 MB.
+    """
+    placed = position_in_group(jobs.select("id", "created_at", F.lit(0).alias("_all")), "_all",
+                               ["created_at", "id"], "_place", bucket=3_600_000_000)
+    placed = placed.select(F.col("id").alias("import_job_id"), F.col("created_at").alias("ts"), "_place")
+    seq = F.col("_place").cast("long") * 2 ** 25 + F.col("row_number")
+    return records.join(placed, "import_job_id").withColumn("seq", seq).drop("_place")
+
+
+def fail_jobs(jobs: DataFrame) -> DataFrame:
+    """Jobs whose file cannot be read: FAILED, and over as soon as they were created."""
+    return jobs.withColumn("status", F.lit("FAILED")).withColumn("completed_at", F.col("created_at"))
+
+
 def import_job_transition(jobs: DataFrame, commands: DataFrame) -> DataFrame:
     """Apply claim / complete / fail commands by the job state machine.
 

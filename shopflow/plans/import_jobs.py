@@ -9,6 +9,7 @@ from shopflow.operators import catalog as cat
 from shopflow.operators import imports as imp
 from shopflow.operators.validation import feed_validate as validate_feed
 from shopflow.plans.common import append_rows, output_dir, store, tables
+from shopflow.sources.feed_files import feed_scan, with_file_heads
 
 
 def _running_feed(jobs: DataFrame, feed: DataFrame) -> DataFrame:
@@ -56,24 +57,52 @@ def import_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_import(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run every pending and interrupted import and write all affected tables."""
-    (feed,) = tables(spark, root, "feed_rows")
-    return _import_feed(spark, root, feed, output_dir(spark, "feed-import", out_dir))
+    jobs, feed = tables(spark, root, "import_jobs", "feed_rows")
+    return _import_feed(spark, root, jobs, feed, output_dir(spark, "feed-import", out_dir))
+
 
+def feed_file_import(spark: SparkSession, root: str, folder: str, files: DataFrame,
+                     out_dir: str | None = None) -> DataFrame:
+    """Run every pending and interrupted import from its uploaded file.
 
-def _import_feed(spark: SparkSession, root: str, feed: DataFrame, out: str) -> DataFrame:
+    ``files`` names the file of each job (``import_job_id``, ``path``) under
+    ``folder``.  A job without a readable file ends as FAILED and changes
+    nothing else; the others run as in ``feed_import``.
+    """
+    out = output_dir(spark, "feed-file-import", out_dir)
+    (jobs,) = tables(spark, root, "import_jobs")
+    running = imp.running_jobs(jobs)
+    heads = with_file_heads(running.select(F.col("id").alias("import_job_id")).join(
+        files.select("import_job_id", "path"), "import_job_id", "left"))
+    readable = store(spark, heads.filter(F.col("size_bytes").isNotNull()), out, "readable_files")
+    good = readable.select(F.col("import_job_id").alias("id"))
+    failed = store(spark, imp.fail_jobs(running.join(good, "id", "left_anti")), out, "failed_jobs")
+    records = imp.numbered_records(feed_scan(spark, folder, readable), running)
+    others = jobs.join(failed, "id", "left_anti").select(jobs.columns)
+    return _import_feed(spark, root, others.unionByName(failed), records, out, failed)
+
+
+def _import_feed(spark: SparkSession, root: str, jobs: DataFrame, feed: DataFrame, out: str,
+                 failed: DataFrame | None = None) -> DataFrame:
     """Import ``feed`` and store under ``out``: whole ``products`` and
     ``import_jobs`` tables, the new rows of ``import_errors`` and
-    ``outbox_events``, the audit records and the per-job summary."""
-    jobs, products, errors, outbox = tables(
-        spark, root, "import_jobs", "products", "import_errors", "outbox_events")
+    ``outbox_events``, the audit records and the per-job summary.  Jobs that
+    ``failed`` before the import are reported with the others."""
+    products, errors, outbox = tables(spark, root, "products", "import_errors", "outbox_events")
     bases = (imp.max_id(products), imp.max_id(errors), imp.max_id(outbox))
     run = imp.run_import(jobs, feed, products, errors, bases, _kept_in(spark, out))
+    audit, summary = run.audit, run.summary
+    if failed is not None:
+        audit = audit.unionByName(imp.import_audit_log(failed))
+        summary = summary.unionByName(failed.select(
+            F.col("id").alias("import_job_id"), "status", "total_rows", "accepted_rows", "rejected_rows",
+            F.lit(0).cast("bigint").alias("events")))
     store(spark, run.products, out, "products")
     append_rows(spark, run.new_errors, out, "import_errors")
     append_rows(spark, run.new_events, out, "outbox_events")
     store(spark, run.jobs, out, "import_jobs")
-    store(spark, run.audit, out, "import_audit")
-    return store(spark, run.summary, out, "import_summary")
+    store(spark, audit, out, "import_audit")
+    return store(spark, summary, out, "import_summary")
 
 
 def catalog_after_import_search(spark: SparkSession, root: str, text: str = "lamp",

@@ -10,13 +10,21 @@ split, so parallelism comes from reading many files at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import re
+from collections.abc import Callable
+from typing import BinaryIO
+
+import pandas as pd
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED_FIELDS = ["name", "sku", "description", "category", "price", "stock", "weight_kg"]
 FEED_HEADER = ",".join(FEED_FIELDS)
 MAX_UPLOAD_BYTES = 20 * 1024 * 1024
+HEADER_READ_BYTES = 4096
 
 # A null marker that cannot occur in text, so empty fields read as ''.
 _NO_NULL_TEXT = "\u0000\u0001no-null\u0001\u0000"
@@ -47,37 +55,29 @@ def reported_path(path: F.Column) -> F.Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def read_feed_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Raw records of feed files with ``file_path`` and ``row_number`` (from 1 per file)."""
-    raw = (spark.read.schema(RAW_SCHEMA)
-           .option("header", True).option("multiLine", True)
-           .option("quote", '"').option("escape", '"')
-           .option("mode", "PERMISSIVE").option("nullValue", _NO_NULL_TEXT)
-           .option("encoding", "UTF-8")
-           .csv(paths)
-           .select(*FEED_FIELDS, "_corrupt_record", reported_path(F.col("_metadata.file_path")).alias("file_path"),
-                   F.monotonically_increasing_id().alias("_mid")))
-    # Records of one file are read in order by one task, so their ids are
-    # consecutive: the row number is the distance to the file's first id.
-    first = raw.groupBy("file_path").agg(F.min("_mid").alias("_first"))
-    return (raw.join(first, "file_path")
-            .withColumn("row_number", (F.col("_mid") - F.col("_first") + 1).cast("int"))
-            .drop("_mid", "_first"))
-
-
-def feed_scan(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Read the feed files of a manifest (``path``, ``import_job_id``).
-
-    Returns one row per record: job, row number, the seven raw fields and
-    ``raw_line`` (the parsed fields joined by commas; quoting is lost).
-    The manifest holds one row per file, so its paths are listed on the
-    driver as Spark lists any input folder.
+def read_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records of all feed files under ``folder`` with ``file_path`` and ``_place``.
+
+    One task reads the records of a file in order, so ``_place`` orders them.
+    """
+    return (spark.read.schema(RAW_SCHEMA)
+            .option("header", True).option("multiLine", True)
+            .option("quote", '"').option("escape", '"')
+            .option("mode", "PERMISSIVE").option("nullValue", _NO_NULL_TEXT)
+            .option("encoding", "UTF-8").option("recursiveFileLookup", True)
+            .csv(folder)
+            .select(*FEED_FIELDS, "_corrupt_record", reported_path(F.col("_metadata.file_path")).alias("file_path"),
+                    F.monotonically_increasing_id().alias("_place")))
+
+
+def feed_scan(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Read those feed files under ``folder`` that a manifest names (``path``, ``import_job_id``).
+
+    Returns one row per record: job, row number (from 1 per file), the seven
+    raw fields and ``raw_line`` (the parsed fields joined by commas; quoting
+    is lost).  A file of the manifest that is not there has no rows.
     """
-    paths = [r["path"] for r in files.select("path").distinct().collect()]
-    if not paths:
-        return spark.createDataFrame([], "import_job_id string, row_number int, "
-                                     + ", ".join(f"{f} string" for f in FEED_FIELDS) + ", raw_line string")
-    records = read_feed_records(spark, paths)
+    records = read_feed_records(spark, folder)
     manifest = files.select(path_key(F.col("path")).alias("_key"), "import_job_id")
     records = records.withColumn("_key", path_key(F.col("file_path")))
     # The reader gives null both for an empty unquoted field and for a
@@ -91,8 +91,10 @@ def feed_scan(spark: SparkSession, files: DataFrame) -> DataFrame:
               .alias(f) for i, f in enumerate(FEED_FIELDS)]
     raw_line = F.when(odd, F.array_join(tokens, ",")).otherwise(
         F.concat_ws(",", *[F.coalesce(F.col(f), F.lit("")) for f in FEED_FIELDS]))
+    # A file is at most one upload (20 MB), so numbering it in one task is safe.
+    row_number = F.row_number().over(Window.partitionBy("import_job_id", "_key").orderBy("_place"))
     return records.join(manifest, "_key").select(
-        "import_job_id", "row_number", *fields, raw_line.alias("raw_line"))
+        "import_job_id", row_number.alias("row_number"), *fields, raw_line.alias("raw_line"))
 
 
 def header_matches(first_line: F.Column) -> F.Column:
@@ -102,41 +104,70 @@ def header_matches(first_line: F.Column) -> F.Column:
     return F.coalesce(cleaned == FEED_HEADER, F.lit(False))
 
 
-def feed_file_check(spark: SparkSession, uploads: DataFrame) -> DataFrame:
+def open_stored_file(path: str) -> BinaryIO:
+    """Open a file by local path or by URI, with Arrow's file systems."""
+    scheme, colon, rest = path.partition("://")
+    if not colon:
+        return fs.LocalFileSystem().open_input_file(path.removeprefix("file:"))
+    host, _, name = rest.partition("/")
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    store, base = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+    return store.open_input_file(f"{base.rstrip('/')}/{name}")
+
+
+def _size_and_first_line(path: str | None, open_file: Callable[[str], BinaryIO]) -> tuple[int | None, str | None]:
+    """Both null for a file that cannot be read; no line for an empty or too large one."""
+    try:
+        with open_file(path or "") as file:
+            size = file.seek(0, os.SEEK_END)
+            if not 0 < size <= MAX_UPLOAD_BYTES:
+                return size, None
+            file.seek(0)
+            line = b""
+            while part := file.read(HEADER_READ_BYTES):
+                line += part
+                if b"\n" in part or b"\r" in part:
+                    break
+    except OSError:
+        return None, None
+    return size, re.split(b"[\r\n]", line, maxsplit=1)[0].decode("utf-8", errors="replace")
+
+
+def with_file_heads(files: DataFrame, open_file: Callable[[str], BinaryIO] = open_stored_file) -> DataFrame:
+    """Add ``size_bytes`` and ``first_line`` of the file at ``path``, both null if it cannot be read.
+
+    Tasks open each file themselves and read no further than its first line:
+    Spark's readers stop at a missing file and pass over an empty one.
+    ``open_file`` takes a path to a seekable binary file, for stores that
+    Arrow cannot open; it raises ``OSError`` for a file that cannot be read.
+    """
+    @F.pandas_udf("size_bytes bigint, first_line string")
+    def heads(paths: pd.Series) -> pd.DataFrame:
+        found = [_size_and_first_line(path, open_file) for path in paths]
+        return pd.DataFrame({"size_bytes": pd.array([size for size, _ in found], dtype="Int64"),
+                             "first_line": pd.Series([line for _, line in found], dtype=object)})
+
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    return (files.repartition(tasks, "path").withColumn("_head", heads("path"))
+            .select(*files.columns, "_head.size_bytes", "_head.first_line"))
+
+
+def feed_file_check(uploads: DataFrame,
+                    open_file: Callable[[str], BinaryIO] = open_stored_file) -> DataFrame:
     """First failure per uploaded file: TOO_LARGE, EMPTY, BAD_NAME, UNREADABLE,
     BAD_HEADER, else OK.
 
     ``uploads``: ``file_reference``, ``original_filename`` and ``path``.
-    File sizes come from a ``binaryFile`` listing; the content (for the header)
-    is only read for files within the upload limit, a filter that Spark pushes
-    into the listing.  Invalid UTF-8 decodes to U+FFFD and so fails only
-    through the header.  A file the listing does not return (zero bytes) is
-    EMPTY.
+    Lines end with LF, CR or both.  Invalid UTF-8 decodes to U+FFFD and so
+    fails only through the header.  A missing file is UNREADABLE, its size null.
     """
-    paths = [r["path"] for r in uploads.select("path").distinct().collect()]
-    listing = (spark.read.format("binaryFile").load(paths)
-               .select("path", "length", "content")
-               .filter(F.col("length") <= MAX_UPLOAD_BYTES)) if paths else None
-    sized = (spark.read.format("binaryFile").load(paths).select("path", "length")) if paths else None
-    first_line = None
-    if listing is not None:
-        text = F.make_valid_utf8(F.col("content").cast("string"))
-        first_line = listing.select("path", F.substring_index(text, "\n", 1).alias("first_line"),
-                                    (F.length(text) > 0).alias("has_text"))
-        uploads = uploads.withColumn("_key", path_key(F.col("path")))
-        sized = sized.select(path_key(F.col("path")).alias("_key"), "length")
-        first_line = first_line.withColumn("_key", path_key(F.col("path"))).drop("path")
-        joined = uploads.join(sized, "_key", "left").join(first_line, "_key", "left")
-    else:
-        joined = uploads.withColumn("length", F.lit(None).cast("bigint")).withColumn(
-            "first_line", F.lit(None).cast("string")).withColumn("has_text", F.lit(None).cast("boolean"))
-    size = F.coalesce(F.col("length"), F.lit(0)).cast("bigint")
+    size = F.col("size_bytes")
     verdict = (F.when(size > MAX_UPLOAD_BYTES, F.lit("TOO_LARGE"))
-               .when((size == 0) | ~F.coalesce(F.col("has_text"), F.lit(False)), F.lit("EMPTY"))
+               .when(size == 0, F.lit("EMPTY"))
                .when(~F.coalesce(F.lower(F.col("original_filename")).endswith(".csv"), F.lit(False)),
                      F.lit("BAD_NAME"))
-               .when(F.col("first_line").isNull(), F.lit("UNREADABLE"))
+               .when(size.isNull(), F.lit("UNREADABLE"))
                .when(~header_matches(F.col("first_line")), F.lit("BAD_HEADER"))
                .otherwise(F.lit("OK")))
-    return joined.select("file_reference", "original_filename", size.alias("size_bytes"),
-                         verdict.alias("verdict"))
+    return with_file_heads(uploads, open_file).select(
+        "file_reference", "original_filename", "size_bytes", verdict.alias("verdict"))

@@ -2,7 +2,9 @@
 
 import os
 
-from shopflow.sources.feed_files import FEED_HEADER, feed_file_check, feed_scan
+from shopflow.plans.import_jobs import feed_file_import
+from shopflow.sources.feed_files import FEED_HEADER, MAX_UPLOAD_BYTES, feed_file_check, feed_scan
+from shopflow.sources.tables import read_table
 
 # Made-up feed content for the tests, with odd records on purpose.
 BODY = ('"Lamp","ELE-1","warm, ""bright""\nlight","Books","1","2","3","extra"\n'
@@ -22,7 +24,7 @@ def _write(folder, name, data: bytes):
 def test_scan_records(spark, tmp_path):
     path = _write(str(tmp_path), "a.csv", (FEED_HEADER + "\r\n" + BODY).encode())
     files = spark.createDataFrame([(path, "job-a")], "path string, import_job_id string")
-    got = {r.row_number: r for r in feed_scan(spark, files).collect()}
+    got = {r.row_number: r for r in feed_scan(spark, str(tmp_path), files).collect()}
     assert sorted(got) == [1, 2, 3, 4]
     assert got[1].description == 'warm, "bright"\nlight'
     assert got[1].raw_line == 'Lamp,ELE-1,warm, "bright"\nlight,Books,1,2,3,extra'
@@ -37,10 +39,32 @@ def test_file_checks(spark, tmp_path):
     bad_header = _write(d, "h.csv", b"sku,name\n1,2\n")
     latin = _write(d, "l.csv", b"n\xe9me,sku\n")
     empty = _write(d, "e.csv", b"")
+    old_mac = _write(d, "c r+%é.csv", (FEED_HEADER + "\r1,2\r").encode())
+    big = _write(d, "big.csv", (FEED_HEADER + "\n").encode() + b"x" * MAX_UPLOAD_BYTES)
     uploads = spark.createDataFrame([
         ("r1", "OK.CSV", ok), ("r2", "ok.txt", ok), ("r3", "h.csv", bad_header), ("r4", "l.csv", latin),
-        ("r5", "e.csv", empty), ("r6", " spaced.csv ", ok)],
+        ("r5", "e.csv", empty), ("r6", " spaced.csv ", ok), ("r7", "cr.csv", old_mac), ("r8", "big.csv", big),
+        ("r9", "gone.csv", d + "/gone.csv"), ("r10", "null.csv", None)],
         "file_reference string, original_filename string, path string")
-    got = {r.file_reference: r.verdict for r in feed_file_check(spark, uploads).collect()}
+    got = {r.file_reference: r.verdict for r in feed_file_check(uploads).collect()}
     assert got == {"r1": "OK", "r2": "BAD_NAME", "r3": "BAD_HEADER", "r4": "BAD_HEADER", "r5": "EMPTY",
-                   "r6": "BAD_NAME"}
+                   "r6": "BAD_NAME", "r7": "OK", "r8": "TOO_LARGE", "r9": "UNREADABLE", "r10": "UNREADABLE"}
+
+
+def test_import_from_files_fails_only_the_job_without_one(spark, data_root, tmp_path):
+    root, folder, out = f"{data_root}/sf0.001", str(tmp_path / "uploads"), str(tmp_path / "out")
+    os.makedirs(folder)
+    jobs = read_table(spark, root, "import_jobs")
+    running = sorted(r.id for r in jobs.filter("status in ('PENDING', 'PROCESSING')").collect())
+    gone, *others = running
+    # Made-up uploads: a good row, a bad one and a short one, with CR line ends.
+    data = (FEED_HEADER + "\rLamp,FILE-1,bright,Books,2,3,0.5\rLamp,x,bright,Books,2,3,0.5\rMug\r").encode()
+    paths = [(job, _write(folder, f"{job} é.csv", data)) for job in others] + [(gone, folder + "/gone.csv")]
+    files = spark.createDataFrame(paths, "import_job_id string, path string")
+    got = {r.import_job_id: tuple(r)[1:] for r in feed_file_import(spark, root, folder, files, out).collect()}
+    assert got.pop(gone)[0] == "FAILED"
+    assert got == {job: ("COMPLETED", 3, 1, 2, 1) for job in others}
+    after = {r.id: r for r in read_table(spark, [root, out], "import_jobs").collect()}
+    assert after[gone].status == "FAILED" and len(after) == jobs.count()
+    new = read_table(spark, [root, out], "products").filter("sku = 'FILE-1'").collect()
+    assert [r.version for r in new] == [len(others) - 1]

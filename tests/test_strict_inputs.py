@@ -44,7 +44,7 @@ def test_feed_files_with_odd_names_and_long_fields(spark, tmp_path):
     for name in names:
         (tmp_path / name).write_text(f'{FEED_HEADER}\nLamp,"{"x" * 300_000}"\n', encoding="utf-8")
     manifest = spark.createDataFrame([(str(tmp_path / n), n) for n in names], "path string, import_job_id string")
-    rows = feed_scan(spark, manifest).select("import_job_id", "name", F.length("sku"), "price").collect()
+    rows = feed_scan(spark, str(tmp_path), manifest).select("import_job_id", "name", F.length("sku"), "price").collect()
     assert sorted(map(tuple, rows)) == sorted((n, "Lamp", 300_000, None) for n in names)
 
 

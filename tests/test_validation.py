@@ -56,6 +56,7 @@ CASES = [
     (dict(category=""), ["INVALID_CATEGORY"]),
     (dict(price="10000000000"), ["OUT_OF_RANGE"]),
     (dict(price="1e50"), ["OUT_OF_RANGE"]),
+    (dict(price="1e-99999999999"), ["INVALID_PRICE"]),
     (dict(weight_kg="1000000"), ["OUT_OF_RANGE"]),
     (dict(name=None, sku=None, description=None, category=None, price=None, stock=None, weight_kg=None),
      ["INVALID_SKU", "INVALID_NAME", "INVALID_CATEGORY", "INVALID_PRICE", "INVALID_STOCK", "INVALID_WEIGHT"]),
