@@ -90,7 +90,7 @@ def test_version_history_is_gapless_and_ends_in_the_final_catalog(spark, data_ro
         root = f"{data_root}/{scale}"
         history = catalog_jobs.product_version_history(spark, root).toPandas()
         catalog_jobs.catalog_change_apply(spark, root, str(tmp_path / scale))
-        final = spark.read.parquet(str(tmp_path / scale / "products")).toPandas()
+        final = spark.read.parquet(str(tmp_path / scale / "products.parquet")).toPandas()
         current = history[history.to_seq.isna()]
         columns = ["sku", "version", "name", "category", "price", "stock"]
         assert sorted(map(str, current[columns].itertuples(index=False))) == sorted(map(str, final[columns].itertuples(index=False)))
