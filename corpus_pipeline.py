@@ -41,8 +41,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place all remaining documents in training sequences of 2048 token ids."""
-    return pack_documents(docs, tokenizer_file())
+    """Place all remaining documents in training sequences of 2048 token ids, and return the ids with their places."""
+    return pack_documents(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents table and return where each remaining document was packed."""
+    """Apply all stages to the documents table and return the token ids of each remaining document and where they were packed."""
     docs = read(spark, root, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), name)

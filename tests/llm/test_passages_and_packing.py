@@ -11,6 +11,7 @@ import pytest
 from corpora import odd_documents, words
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shopflow.llm import decontamination, packing, warc
 from shopflow.session import new_run_dir
 
@@ -66,6 +67,11 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_pipeline_ends_with_token_ids(spark):
+    rows = corpus_pipeline.pack(spark, odd_documents(spark), "").collect()
+    assert rows and all((len(r.ids), zlib.crc32(r.ids)) == (4 * r.length, r.ids_crc32) for r in rows)
+
+
 def test_plans_hold_every_piece_and_are_never_worse_than_best_fit():
     for seed in range(60):
         rng = random.Random(seed)
