@@ -31,8 +31,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that hold ten consecutive words of a benchmark item."""
-    return drop_contaminated(docs, read(spark, root, "benchmark"))
+    """Leave out documents that hold ten consecutive words of a benchmark item, and cut shorter items out of the others."""
+    return drop_contaminated(docs, read(spark, root, "benchmark")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ more blocks, not larger ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.storage import stored, text_bytes
-from shopflow.llm.words import PUNCTUATION, Alphabet, Words, covered, find_words, runs, slices, text_numbers, windows
+from shopflow.llm.words import PUNCTUATION, Alphabet, Words, covered, find_words, runs, slices, text_numbers, utf8_buffer, windows
 
 GRAM = 5
 BLOCK_BYTES = 16_000_000
@@ -63,11 +63,16 @@ class PassageIndex:
             pairs = np.unique(np.stack([hashes[whole], item[whole].astype(np.uint64)]), axis=1)
             self.tables[size] = pairs[0], pairs[1].astype(np.int64)
 
-    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which words are inside a benchmark window; numbers of the texts and items that share one."""
+    def hits(self, words: Words, sizes: Collection[int] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which words are inside a benchmark window; numbers of the texts and items that share one.
+
+        ``sizes`` limits the search to windows of so many words.
+        """
         hit = np.zeros(len(words.hashes), dtype=bool)
         text, pairs = text_numbers(words), [np.empty((0, 2), np.int64)]
         for size, (known, item) in self.tables.items():
+            if sizes is not None and size not in sizes:
+                continue
             hashes, whole = windows(words, size)
             if size == self.window:
                 at, marks = fingerprints(words, size)
@@ -146,30 +151,72 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_colum
     return result.select(F.col("id").alias(id_column), "n_words", "spans", "items")
 
 
+def _without(texts: pa.Array, words: Words, hit: np.ndarray) -> list[bytes]:
+    """The texts without their hit words and what stands between two of them."""
+    text = text_numbers(words)
+    joined = np.flatnonzero(hit[:-1] & hit[1:] & (text[:-1] == text[1:]))
+    ends = words.ends.copy()
+    ends[joined] = words.starts[joined + 1]
+    steps = np.zeros(len(words.data) + 1, dtype=np.int32)
+    np.add.at(steps, words.starts[hit], 1)
+    np.subtract.at(steps, ends[hit], 1)
+    stays, (_, at) = np.cumsum(steps[:-1]) == 0, utf8_buffer(texts)
+    return [words.data[a:b][stays[a:b]].tobytes() for a, b in zip(at.tolist(), at[1:].tolist())]
+
+
+def _clean(passages: PassageIndex, texts: pa.Array) -> tuple[np.ndarray, dict[int, str]]:
+    """Which texts share no full window, and the new text of those that lose a short item."""
+    keep, changed = np.ones(len(texts), dtype=bool), {}
+    short, rows = passages.tables.keys() - {passages.window}, np.arange(len(texts))
+    while len(rows):  # a cut can join the words around it to another item
+        words = find_words(texts, _WORDS)
+        keep[rows[passages.hits(words, {passages.window})[1]]] = False
+        hit, text, _ = passages.hits(words, short)
+        some = np.unique(text)
+        left = _without(texts, words, hit) if len(some) else []
+        texts, rows = pa.array([left[k].decode() for k in some], pa.large_string()), rows[some]
+        changed.update(zip(rows.tolist(), texts.to_pylist()))
+    return keep, changed
+
+
 def _clean_rows(index, column: str):
     def clean_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.schema.get_field_index(column)
             for part in slices(batch, column):
-                _, text, _ = index.value.hits(find_words(part.column(column), _WORDS))
-                keep = np.ones(part.num_rows, dtype=bool)
-                keep[text] = False
+                keep, changed = _clean(index.value, part.column(at))
+                if changed:
+                    texts = part.column(at).to_pylist()
+                    for row, text in changed.items():
+                        texts[row] = text
+                    part = part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
                 yield part.filter(pa.array(keep))
     return clean_rows
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_column: str = "text",
                       item_text_column: str = "text", window: int = 10) -> DataFrame:
-    """The rows, with all their columns, that share no window of ``window`` words with a benchmark item.
+    """The rows, with all their columns, without any text of a benchmark item.
 
-    Items shorter than a window are ignored here: a few common words would
-    otherwise reject most of a corpus.
+    A row that shares ``window`` consecutive words with an item is left out.
+    Items shorter than that can be a few common words, which should not cost a
+    whole document: they are cut out of ``text_column`` wherever they stand.
     """
     spark = documents.sparkSession
     blocks = 1 + text_bytes(benchmark, item_text_column) // BLOCK_BYTES
     items = benchmark.select(F.col(item_text_column).alias("text")).where("text is not null")
+    indexes = []
     for block in range(blocks):
         texts = [r.text for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()]
-        index = PassageIndex([None] * len(texts), texts, window)
-        index.tables = {size: table for size, table in index.tables.items() if size == window}
-        documents = documents.mapInArrow(_clean_rows(spark.sparkContext.broadcast(index), text_column), documents.schema)
-    return documents
+        indexes.append(spark.sparkContext.broadcast(PassageIndex([None] * len(texts), texts, window)))
+    size = None
+    while True:
+        for index in indexes:
+            documents = documents.mapInArrow(_clean_rows(index, text_column), documents.schema)
+        if blocks == 1:
+            return documents
+        # What one block's items leave can join to an item of a block before.
+        documents = stored(documents, "decontaminated")
+        before, size = size, text_bytes(documents, text_column)
+        if size == before:
+            return documents

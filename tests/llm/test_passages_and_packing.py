@@ -46,6 +46,17 @@ def test_benchmark_passages(spark, monkeypatch, block):
     assert {1, 2, 3, 10} & {r.doc_id for r in left.collect()} == set() and left.where("doc_id = 7").count() == 1
 
 
+@pytest.mark.parametrize("block", [12, 16_000_000])
+def test_short_benchmark_items_are_cut_out(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    texts = ["We say: Two, WORDS! often", "two one words", "é two words two words ñ", "two", None, "", "nothing here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "two words"), ("b", "one"), ("c", None)], "item_id string, text string")
+    left = decontamination.drop_contaminated(docs, benchmark)
+    assert [r.text for r in left.orderBy("doc_id").collect()] == ["We say: ! often", "", "é  ñ", "two", None, "", "nothing here"]
+    assert decontamination.find_benchmark_passages(left, benchmark).where("size(spans) > 0").count() == 0
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = odd_documents(spark)
