@@ -3,8 +3,9 @@
 Every tree halves space again and again by random planes, down to leaves.  A
 query visits leaves of all trees from one shared priority queue: the leaf that
 lies deepest on the query's side of its planes comes first, whichever tree it
-is in, until the leaves visited hold ``budget`` times the table.  The rows in
-those leaves are compared exactly.
+is in, until the leaves visited hold ``budget`` times the table and as many
+rows as asked for, if there are so many.  The rows in those leaves are compared
+exactly.
 
 The trees are a few hundred planes, fitted on a bounded sample and sent to
 every task; all rows are indexed by them.  Vectors and queries are dealt into
@@ -50,8 +51,8 @@ class Forest:
             found.append(node)
         return np.stack(found)
 
-    def visits(self, queries: np.ndarray, budget: float) -> np.ndarray:
-        """Which leaves (tree after tree) each query visits.
+    def visits(self, queries: np.ndarray, budget: float) -> tuple[np.ndarray, np.ndarray]:
+        """Which leaves (tree after tree) each query visits within the budget, and the order of all leaves.
 
         A leaf's priority is the smallest margin by which the query lies on its
         side of a plane.  Sorting by it is the order in which one priority
@@ -69,7 +70,7 @@ class Forest:
         seen = np.cumsum(self.shares[order], axis=1) - self.shares[order]
         visited = np.zeros(order.shape, dtype=bool)
         np.put_along_axis(visited, order, seen < budget, axis=1)
-        return visited
+        return visited, order
 
 
 def fit_forest(sample: np.ndarray, seed: int = 7) -> Forest:
@@ -100,16 +101,27 @@ def nearest(forest: Forest, ids: np.ndarray, vectors: np.ndarray, query_ids: np.
             count: int, budget: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query number, row number and inner product of each query's best rows among the leaves it visits."""
     leaves, found = forest.leaves(vectors), []
-    by_leaf = [(tree * 2 ** DEPTH + leaf, np.flatnonzero(leaves[tree] == leaf)) for tree in range(TREES) for leaf in np.unique(leaves[tree])]
+    rows_of = {tree * 2 ** DEPTH + leaf: np.flatnonzero(leaves[tree] == leaf) for tree in range(TREES) for leaf in np.unique(leaves[tree])}
     for lo in range(0, len(queries), QUERIES_AT_ONCE):
         some = queries[lo:lo + QUERIES_AT_ONCE]
-        visited = forest.visits(some, budget)
+        visited, order = forest.visits(some, budget)
         scores = np.full((len(some), len(vectors)), -np.inf)
-        for leaf, rows in by_leaf:
+        for leaf, rows in rows_of.items():
             who = np.flatnonzero(visited[:, leaf])
             if len(who):
                 scores[np.ix_(who, rows)] = some[who] @ vectors[rows].T
-        scores[query_ids[lo:lo + len(some), None] == ids] = -np.inf
+        own = query_ids[lo:lo + len(some), None] == ids
+        scores[own] = -np.inf
+        due = np.minimum(count, len(ids) - own.sum(axis=1))
+        for one in np.flatnonzero(np.isfinite(scores).sum(axis=1) < due):
+            for leaf in order[one][~visited[one, order[one]]]:
+                rows = rows_of.get(leaf, [])
+                if not len(rows):
+                    continue
+                scores[one, rows] = vectors[rows] @ some[one]
+                scores[one, own[one]] = -np.inf
+                if np.isfinite(scores[one]).sum() >= due[one]:
+                    break
         k = min(count, len(vectors))
         least = np.partition(scores, len(vectors) - k, axis=1)[:, len(vectors) - k]
         for one, query in enumerate(some):

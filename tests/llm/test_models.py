@@ -68,6 +68,14 @@ def test_personal_data_is_found_and_hidden(spark):
     assert personal_data.find_personal_data(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [2, 5, 12, 21, 30])
+def test_small_tables_give_all_neighbours_due(spark, n):
+    rng = np.random.default_rng(n)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(n, 16)))], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.lit(True)).groupBy("query_id").agg(F.countDistinct("vec_id").alias("n")).collect()
+    assert [r.n for r in found] == [min(20, n - 1)] * n
+
+
 def test_neighbours_recall_and_ties(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1500, 16)).astype(np.float32))]
