@@ -32,6 +32,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DIGITS = re.compile("[0-9]")
 _NUMBER = re.compile(r"[0-9(][0-9 ()./-]{6,30}[0-9]")
+_RUN = re.compile(r"[0-9(][0-9 ()./-]{7,}+")
+#: Local phone and social security numbers, dates and undivided numbers, each standing by itself.
+_COMPLETE = re.compile(r"(?<![0-9])(?<![0-9][.-])(?:\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}"
+                       r"|[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}|[0-9]{7,}+)(?![.-]?[0-9])")
 _SECRET = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{20,}+=*")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Words that announce personal numbers or credentials, and words that announce other numbers.
@@ -97,17 +101,27 @@ def _votes(text: str, start: int, end: int, kind: int) -> tuple[list[int], int]:
     return votes, kind * 16 + min(3, len(body) // 12) * 4 + min(3, int(4 * digits / len(body)))
 
 
+def numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Groups of digits that may be one number; a run of several complete numbers is cut behind each of them."""
+    for run in _RUN.finditer(text):
+        ends = [m.end() for m in _COMPLETE.finditer(text, *run.span())]
+        cuts = [run.start(), *ends[:-1], run.end()]
+        for lo, hi in zip(cuts, cuts[1:]):
+            yield from (m.span() for m in _NUMBER.finditer(text, lo, hi))
+
+
 def candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
     """``(start, kind, end, code)`` of what may be personal data beside the known spans; the code has votes and shape."""
+    found, done = [], 0
+    for lo, _, hi in [*known, (len(text), 0, len(text))]:
+        if lo > done:
+            between = text[done:lo]
+            found += [(done + a, 0, done + b) for a, b in numbers(between)]
+            found += [(done + m.start(), 1, done + m.end()) for m in _SECRET.finditer(between)]
+        done = max(done, hi)
     last = 0
-    taken = [(a, b) for a, _, b in known]
-    found = sorted([(m.start(), 0, m.end()) for m in _NUMBER.finditer(text)]
-                   + [(m.start(), 1, m.end()) for m in _SECRET.finditer(text)])
-    at = 0
-    for start, kind, end in found:
-        while at < len(taken) and taken[at][1] <= start:
-            at += 1
-        if start < last or (at < len(taken) and taken[at][0] < end):
+    for start, kind, end in sorted(found):
+        if start < last:
             continue
         digits = len(_DIGITS.findall(text, start, end))
         if digits < 7 if kind == 0 else not digits:

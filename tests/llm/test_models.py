@@ -68,6 +68,16 @@ def test_personal_data_is_found_and_hidden(spark):
     assert personal_data.find_personal_data(odd.limit(0)).count() == 0
 
 
+def test_numbers_beside_other_numbers_are_candidates_of_their_own():
+    # Numbers and addresses are made up for the test.
+    for text, expected in [("tel 555-123-4567 10.0.0.1", ["555-123-4567"]), ("10.0.0.1 555-123-4567", ["555-123-4567"]),
+                           ("tel 555-123-4567 (555) 987-6543 555.111.2222.", ["555-123-4567", "(555) 987-6543", "555.111.2222"]),
+                           ("tel 030 1234567 030 7654321", ["030 1234567", "030 7654321"]),
+                           ("account 12 3456 7890 1234 5678", ["12 3456 7890 1234 5678"])]:
+        found = personal_data.candidates(text, personal_data.base_spans(text))
+        assert [text[a:b] for a, _, b, _ in found] == expected
+
+
 @pytest.mark.parametrize("n", [2, 5, 12, 21, 30])
 def test_small_tables_give_all_neighbours_due(spark, n):
     rng = np.random.default_rng(n)
