@@ -16,6 +16,7 @@ from shopflow.llm.language import fit_languages, predict_languages
 from shopflow.llm.near_duplicates import near_duplicates
 from shopflow.llm.neighbours import nearest_neighbours
 from shopflow.llm.packing import pack_documents
+from shopflow.llm.periodic_runs import find_periodic_runs
 from shopflow.llm.personal_data import ADDED_KINDS, BASE_KINDS, find_personal_data
 from shopflow.llm.quality import fit_quality, score_quality
 from shopflow.llm.repeated_text import remove_repeated_text
@@ -95,8 +96,10 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(BASE_KINDS)]
+
+    def count_of(kind: int):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count_of(k).alias(f"n_{name}") for k, name in enumerate(BASE_KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 
@@ -110,3 +113,18 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest rows of every twentieth embedding, out of all embeddings."""
     return nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """How often each document repeats itself: its number of periodic runs, the one with most periods, and what
+    is left when every run is cut to one period."""
+    found = find_periodic_runs(documents)
+    # The first run with the largest exact ratio of length and period.
+    most = F.aggregate("runs", F.lit(None).cast("struct<start:long,length:long,period:long>"), lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                         F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", "most.*", F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                        "runs_sha256", "collapsed_sha256")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.storage import by_bucket, gathered, stored, text_bytes
-from shopflow.llm.words import WHITE_SPACE, Alphabet, Words, covered, find_words, text_numbers, windows
+from shopflow.llm.words import WHITE_SPACE, Alphabet, Words, covered, find_words, kept_texts, text_numbers, windows
 
 PERIOD = 7
 COVER = (0, 1, 3)
@@ -122,23 +122,6 @@ def _earlier_windows(key: tuple, table: pa.Table) -> pa.Table:
                      "hashes": pa.array([v[0] for _, v in rows], pa.binary())})
 
 
-def _kept_texts(words: Words, keep: np.ndarray) -> pa.Array:
-    """Per text, its kept words joined by one space."""
-    text = text_numbers(words)[keep]
-    starts, ends = words.starts[keep], words.ends[keep]
-    steps = np.zeros(len(words.data) + 1, dtype=np.int8)
-    np.add.at(steps, starts, 1)
-    np.subtract.at(steps, ends, 1)
-    taken = np.cumsum(steps[:-1], dtype=np.int8).astype(bool)
-    more = np.concatenate((text[1:] == text[:-1], [False]))[:len(text)]
-    data = words.data.copy()
-    data[ends[more]] = 0x20  # the byte after a word, if its text goes on
-    taken[ends[more]] = True
-    sizes = np.bincount(text, weights=ends - starts + more, minlength=len(words.counts)).astype(np.int64)
-    offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data[taken]))
-
-
 def _cut(window: int):
     def cut(key: tuple, table: pa.Table, earlier: pa.Table) -> pa.Table:
         words = find_words(table.column("text"), _WORDS)
@@ -158,7 +141,7 @@ def _cut(window: int):
         text = text_numbers(words)
         return pa.table({"id": table.column("id"), "n_words": pa.array(words.counts, pa.int64()),
                          "n_removed": pa.array(np.bincount(text[removed], minlength=len(words.counts)), pa.int64()),
-                         "kept_text": _kept_texts(words, ~removed)})
+                         "kept_text": kept_texts(words, ~removed)})
     return cut
 
 
