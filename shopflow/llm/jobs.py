@@ -20,6 +20,7 @@ from shopflow.llm.periodic_runs import find_periodic_runs
 from shopflow.llm.personal_data import ADDED_KINDS, BASE_KINDS, find_personal_data
 from shopflow.llm.quality import fit_quality, score_quality
 from shopflow.llm.repeated_text import remove_repeated_text
+from shopflow.llm.token_files import read_token_files, write_token_files
 from shopflow.llm.toxicity import fit_toxicity, score_toxicity
 from shopflow.llm.warc import read_archives, write_archives
 from shopflow.session import new_run_dir
@@ -29,9 +30,9 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{table}.parquet"))
 
 
-def tokenizer_file() -> str:
-    """The tokenizer used for packing, from the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer, by default the one for packing, from the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -128,3 +129,9 @@ def periodic_run_report(documents: DataFrame) -> DataFrame:
                          F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
     return found.select("doc_id", "n_runs", "most.*", F.expr("1000 * most.length div most.period").alias("exponent_milli"),
                         "runs_sha256", "collapsed_sha256")
+
+
+def token_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids as searchable files, read them back, and report where each document lies."""
+    files = write_token_files(read(spark, root, "documents"), new_run_dir(spark, "tokens"), tokenizer_file("byte_bpe_50k.json"))
+    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

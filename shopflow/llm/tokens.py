@@ -1,7 +1,9 @@
 """Token ids of whole texts, tokenizing every distinct word once per worker.
 
 For a tokenizer that drops white space and lower-cases, a text's ids are the
-ids of its words in order, so most of a corpus is a lookup.
+ids of its words in order, so most of a corpus is a lookup.  A byte-level
+tokenizer keeps white space, but no token of it goes from other characters on
+into white space.  There a text is cut where white space begins.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shopflow.llm.words import WHITE_SPACE, Alphabet, find_words, runs
+from shopflow.llm.words import WHITE_SPACE, Alphabet, Words, find_words, runs, span_hashes, utf8_buffer
 
 _SLOTS = 1 << 21
 _POOL = 12_000_000
@@ -31,23 +33,50 @@ _WORDS = Alphabet.build(WHITE_SPACE, fold_case=True, kinds=_kinds())
 _PROBE = "It's A,b (c1) 22 don't... X-y #z!? D'Accord 'Re end"
 
 
+#: What a byte is for cutting before white space: 1 white space, 2 a control character that some count as such,
+#: 4 and 8 the last two bytes of white space beyond ASCII (and of some other characters).
+_SPACES = np.zeros(256, dtype=np.uint8)
+_SPACES[list(WHITE_SPACE)] = 1
+_SPACES[0x1C:0x20] = 2
+_SPACES[[0xC2, 0x9A, 0x80, 0x81]] = 4
+_SPACES[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] |= 8
+
+
+def find_pieces(texts: pa.Array) -> Words:
+    """Cut whole texts before each run of white space, leaving nothing out."""
+    data, at = utf8_buffer(texts)
+    kind = _SPACES[data]
+    cut = np.zeros(len(data), dtype=bool)
+    cut[1:] = (kind[1:] & 1 > 0) & (kind[:-1] & 3 == 0)
+    cut[2:] &= (kind[1:-1] & 8 == 0) | (kind[:-2] & 4 == 0)
+    cut[at[at < len(data)]] = True
+    starts = np.flatnonzero(cut)
+    ends = np.append(starts[1:], len(data))[:len(starts)]
+    return Words(data, span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, at))
+
+
 class WordCache:
     """Ids of words by hash, in two-choice slots of fixed number; it starts anew when its pool is full."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = self._is_by_word()
+        self._clear()
+
+    def _is_by_word(self) -> bool:
         mark = self._encode([_MARK])[0]
-        parts = [p.decode() for p in self._words_of(_PROBE)]
-        self.by_word = len(mark) == 1 and np.array_equal(
-            self._encode([_PROBE])[0], np.concatenate(self._encode([p.lower() for p in parts])))
         self.mark = mark[0] if len(mark) else 0
-        self._clear()
+        return len(mark) == 1 and self._adds_up(str.lower)
+
+    def _adds_up(self, change) -> bool:
+        """Whether the probe's ids are those of its parts."""
+        words = self._split(pa.array([_PROBE]))
+        parts = [change(words.data[a:b].tobytes().decode()) for a, b in zip(words.starts, words.ends)]
+        return np.array_equal(self._encode([_PROBE])[0], np.concatenate(self._encode(parts)))
 
-    @staticmethod
-    def _words_of(text: str) -> list[bytes]:
-        words = find_words(pa.array([text]), _WORDS)
-        return [words.data[a:b].tobytes() for a, b in zip(words.starts, words.ends)]
+    def _split(self, texts: pa.Array) -> Words:
+        return find_words(texts, _WORDS)
 
     def _clear(self) -> None:
         self.keys = np.zeros(_SLOTS, dtype=np.uint64)
@@ -75,7 +104,7 @@ class WordCache:
         apart = dict(zip(whole, self._encode([texts[i].as_py() for i in whole])))
         if self.used > _POOL:
             self._clear()
-        words = find_words(texts, _WORDS)
+        words = self._split(texts)
         slots = [(words.hashes >> np.uint64(shift)).astype(np.int64) % _SLOTS for shift in (0, 32)]
         slot = np.where(self.keys[slots[0]] == words.hashes, slots[0], slots[1])
         at, size = self.at[slot].astype(np.int64), self.size[slot].astype(np.int64)
@@ -107,11 +136,26 @@ class WordCache:
         return ids, counts
 
 
+class PieceCache(WordCache):
+    """The same for byte-level tokenizers, by pieces that begin with their white space."""
+
+    def _is_by_word(self) -> bool:
+        return self._adds_up(str)
+
+    def _split(self, texts: pa.Array) -> Words:
+        return find_pieces(texts)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = self._encode(words)
+        return np.concatenate(parts), np.array([len(p) for p in parts])
+
+
 _caches: dict[str, WordCache] = {}
 
 
 def token_cache(path: str) -> WordCache:
     """The worker's cache for a tokenizer file."""
     if path not in _caches:
-        _caches[path] = WordCache(path)
+        cache = WordCache(path)
+        _caches[path] = cache if cache.by_word else PieceCache(path)
     return _caches[path]

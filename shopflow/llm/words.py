@@ -116,6 +116,23 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES, rows: in
             yield batch.slice(at, min(rows, hi - at))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    """Hashes of byte spans that follow each other, from the code of each byte."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    lo = 0
+    while lo < len(starts):
+        hi = max(lo + 1, int(np.searchsorted(ends, starts[lo] + BLOCK, "right")))
+        origin = starts[lo]
+        size = int(ends[hi - 1] - origin)
+        powers, inverse = _power_tables(size + 1)
+        sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum(codes[data[origin:origin + size]] * powers[:size], out=sums[1:])
+        a, b = starts[lo:hi] - origin, ends[lo:hi] - origin
+        hashes[lo:hi] = mix((sums[b] - sums[a]) * inverse[a], 2)
+        lo = hi
+    return hashes
+
+
 def find_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     """Split whole texts into words and hash each word."""
     data, at = utf8_buffer(texts)
@@ -135,18 +152,7 @@ def find_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     begins[edges] = inside[edges]
     closes[edges] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes)
-    hashes = np.empty(len(starts), dtype=np.uint64)
-    lo = 0
-    while lo < len(starts):
-        hi = max(lo + 1, int(np.searchsorted(ends, starts[lo] + BLOCK, "right")))
-        origin = starts[lo]
-        size = int(ends[hi - 1] - origin)
-        powers, inverse = _power_tables(size + 1)
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(alphabet.codes[data[origin:origin + size]] * powers[:size], out=sums[1:])
-        a, b = starts[lo:hi] - origin, ends[lo:hi] - origin
-        hashes[lo:hi] = mix((sums[b] - sums[a]) * inverse[a], 2)
-        lo = hi
+    hashes = span_hashes(data, starts, ends, alphabet.codes)
     return Words(data, hashes, starts, ends, np.searchsorted(starts, at))
 
 
