@@ -6,11 +6,15 @@ and returns one row per document, page, piece or neighbour.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.conversation_repair import repair_conversations
 from shopflow.llm.decontamination import find_benchmark_passages
 from shopflow.llm.language import fit_languages, predict_languages
 from shopflow.llm.near_duplicates import near_duplicates
@@ -135,3 +139,35 @@ def token_index(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents' token ids as searchable files, read them back, and report where each document lies."""
     files = write_token_files(read(spark, root, "documents"), new_run_dir(spark, "tokens"), tokenizer_file("byte_bpe_50k.json"))
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each conversation's ``role:text`` lines, whose rows come together and in order."""
+    one, digest = None, None
+
+    def row() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"conv_id": pa.array([one], pa.int64()), "repaired_sha256": [digest.hexdigest()]})
+    for batch in batches:
+        for turn in batch.to_pylist():
+            if digest is None or turn["conv_id"] != one:
+                if digest:
+                    yield row()
+                one, digest = turn["conv_id"], hashlib.sha256()
+            else:
+                digest.update(b"\n")
+            digest.update(f"{turn['role']}:{turn['text']}".encode())
+    if digest:
+        yield row()
+
+
+def conversation_repair_report(conversations: DataFrame, turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, the cheapest edits that repair it, and a digest of the result.
+
+    ``turns`` are the rows at hand; a conversation without any has no faults and no edits.
+    """
+    repair = repair_conversations(turns)
+    digests = repair.turns.mapInArrow(_digests, "conv_id long, repaired_sha256 string")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    rows = conversations.select("conv_id").distinct().join(repair.reports, "conv_id", "left").join(digests, "conv_id", "left")
+    return rows.select("conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+                       F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
