@@ -17,6 +17,7 @@ from shopflow.llm.words import WHITE_SPACE, Alphabet, Words, find_words, runs, s
 _SLOTS = 1 << 21
 _POOL = 12_000_000
 _MARK = "\0"
+_BREAK = "\r"
 
 
 def _kinds() -> np.ndarray:
@@ -146,8 +147,25 @@ class PieceCache(WordCache):
         return find_pieces(texts)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = self._encode(words)
-        return np.concatenate(parts), np.array([len(p) for p in parts])
+        """Words that begin with one space go into long texts, which is faster, with a line end after each.
+
+        That line end is a token of its own, as the next word's space cannot join it and more white space is kept out.
+        """
+        plain = np.array([w[0] == " " and len(w) > 1 and _BREAK not in w and not (w[1].isspace() or w[-1].isspace())
+                          for w in words])
+        joined = [w + _BREAK for w, p in zip(words, plain) if p]
+        long = self._encode(["".join(joined[k:k + 500]) for k in range(0, len(joined), 500)])
+        parts = self._encode([w for w, p in zip(words, plain) if not p])
+        mark = self._encode([_BREAK])[0][0]
+        ids = np.concatenate([np.empty(0, dtype=np.uint32), *long])
+        sizes = np.empty(len(words), dtype=np.int64)
+        sizes[plain] = np.diff(np.flatnonzero(ids == mark), prepend=-1) - 1
+        sizes[~plain] = [len(p) for p in parts]
+        ids = np.concatenate([ids[ids != mark], *parts])
+        order = np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))
+        starts = np.empty(len(words), dtype=np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return ids[runs(starts, sizes)], sizes
 
 
 _caches: dict[str, WordCache] = {}
