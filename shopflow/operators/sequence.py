@@ -52,6 +52,19 @@ def exclusive_prefix_sum(df: DataFrame, key, order, value, out: str,
             .drop("_bucket", "_boff", "_value"))
 
 
+def running_max(df: DataFrame, order: str, value: str, out: str, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``out``: the largest ``value`` of all rows up to and with each row by ``order``, a unique number.
+
+    Only the largest value of each bucket of rows meets in one task.
+    """
+    with_b = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)).cast("bigint"))
+    tops = with_b.groupBy("_bucket").agg(F.max(value).alias("_top"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select("_bucket", F.max("_top").over(before).alias("_before"))
+    inside = F.max(value).over(Window.partitionBy("_bucket").orderBy(order))
+    return with_b.join(tops, "_bucket").withColumn(out, F.greatest(inside, "_before")).drop("_bucket", "_before")
+
+
 def position_in_group(df: DataFrame, key, order, out: str, bucket: int) -> DataFrame:
     """Add ``out``: the 1-based place of each row within its ``key`` by ``order``,
     computed with ``exclusive_prefix_sum`` so a hot key spans many tasks."""

@@ -61,8 +61,13 @@ def snap_id(snapshot):
     return snapshot_order(snapshot)
 
 
-def serial_checkout(purchases, payments, products, keys, orders):
-    """Outcome per request and final stock/version per SKU."""
+def serial_checkout(purchases, payments, products, keys, orders, meanwhile=None, sold_versions=None):
+    """Outcome per request and final stock/version per SKU.
+
+    ``meanwhile(seq, live, stock, version)`` may change the catalog before each
+    request, and once more with None at the end; ``sold_versions`` receives the
+    version that each sale left.
+    """
     live = {p["sku"]: p for p in records(products) if p["deleted_at"] is None}
     stock = {s: int(p["stock"]) for s, p in live.items()}
     version = {s: int(p["version"]) for s, p in live.items()}
@@ -75,6 +80,8 @@ def serial_checkout(purchases, payments, products, keys, orders):
     out = {}
     available = {}
     for r in sorted(records(purchases), key=lambda r: r["seq"]):
+        if meanwhile:
+            meanwhile(r["seq"], live, stock, version)
         sku, token, key, qty = trim(r["sku"]), trim(r["payment_token"]), trim(r["idempotency_key"]), r["quantity"]
         ok = (valid_sku(sku) and qty is not None and qty > 0 and token is not None and 1 <= len(token) <= 255
               and key is not None and 1 <= len(key) <= 128)
@@ -124,11 +131,15 @@ def serial_checkout(purchases, payments, products, keys, orders):
         else:
             stock[sku] -= qty
             version[sku] += 1
+            if sold_versions is not None:
+                sold_versions[r["seq"]] = version[sku]
             oid = f"new:{key}"
             order_status[oid] = "CONFIRMED"
             order_keys.add(key)
             key_state[key] = [fp, "COMPLETED", json.dumps({"orderId": oid})]
             out[r["seq"]] = ("CONFIRMED", False, oid)
+    if meanwhile:
+        meanwhile(None, live, stock, version)
     out["available"] = available
     return out, stock, version
 
@@ -235,3 +246,76 @@ def serial_catalog_changes(products, changes):
                 state[sku]["values"] = values
             out[r["seq"]] = ("EDITED", state[sku]["version"])
     return out, state
+
+
+def serial_timeline(feed, changes, purchases, payments, products, keys, orders):
+    """Outcome and version_after per row of the three tables, and the final values of each live or deleted SKU."""
+    waiting = []
+    for source, table in enumerate((feed, changes, purchases)):
+        at = None
+        for r in sorted(records(table), key=lambda r: r["seq"]):
+            at = r["ts"] if at is None else max(at, r["ts"])
+            waiting.append((at, source, r["seq"], r))
+    waiting.sort(key=lambda e: e[:3], reverse=True)
+    values = {p["sku"]: (p["name"], p["description"] or "", p["category"], Decimal(p["price"]), Decimal(p["weight_kg"]))
+              for p in records(products)}
+    versions = {p["sku"]: int(p["version"]) for p in records(products)}
+    out, sold_versions = {}, {}
+
+    def put(sku, new, number, live, stock, version):
+        live[sku], stock[sku], version[sku] = {"price": new[3]}, new[4], number
+        values[sku] = (*new[:4], new[5])
+        versions[sku] = number
+
+    def act(source, r, live, stock, version):
+        if source == 1 and r["action"] == "delete":
+            sku = trim(r["sku"])
+            if sku not in live:
+                return "NOT_FOUND", None
+            del live[sku]
+            versions[sku] = version[sku] + 1
+            return "DELETED", versions[sku]
+        edit = source == 1 and r["action"] == "edit"
+        sku, fails, zero, too_large, expected, new = form_fields(r, edit)
+        if source == 0:
+            if fails or zero or too_large or (sku in values and sku not in live):
+                return "REJECTED", None
+            put(sku, new, version[sku] + 1 if sku in values else 0, live, stock, version)
+            return "IMPORTED", version[sku]
+        if r["action"] not in ("create", "edit"):
+            return "INVALID", None
+        if edit and "sku" in fails:
+            return "NOT_FOUND", None
+        if fails or (zero or too_large) and not (edit and expected is None):
+            return "INVALID", None
+        if not edit:
+            if sku in values:
+                return "DUPLICATE_SKU", None
+            put(sku, new, 0, live, stock, version)
+            return "CREATED", 0
+        if expected is None:
+            return "CONFLICT", None
+        if sku not in live:
+            return "NOT_FOUND", None
+        if expected != version[sku]:
+            return "CONFLICT", None
+        if (values[sku], stock[sku]) != ((*new[:4], new[5]), new[4]):
+            put(sku, new, version[sku] + 1, live, stock, version)
+        return "EDITED", version[sku]
+
+    def meanwhile(seq, live, stock, version):
+        while waiting:
+            _, source, number, r = waiting.pop()
+            if source == 2:
+                assert number == seq
+                return
+            out[source, number] = act(source, r, live, stock, version)
+
+    bought, stock, version = serial_checkout(purchases, payments, products, keys, orders, meanwhile, sold_versions)
+    bought.pop("available")
+    for seq, (outcome, replayed, _) in bought.items():
+        out[2, seq] = (outcome, sold_versions.get(seq)) if not replayed else (outcome, None)
+    for sku in versions:
+        if sku in version:
+            versions[sku] = max(versions[sku], version[sku])
+    return out, values, stock, versions
