@@ -193,8 +193,8 @@ def numbered_records(records: DataFrame, jobs: DataFrame) -> DataFrame:
     No file has as many as 2**25 records, since each takes a byte or more of
     an upload of at most 20 MB.
     """
-    placed = position_in_group(jobs.select("id", "created_at", F.lit(0).alias("_all")), "_all",
-                               ["created_at", "id"], "_place", bucket=3_600_000_000)
+    placed = position_in_group(jobs.select("id", "created_at", "file_reference", F.lit(0).alias("_all")), "_all",
+                               ["created_at", "file_reference", "id"], "_place", bucket=3_600_000_000)
     placed = placed.select(F.col("id").alias("import_job_id"), F.col("created_at").alias("ts"), "_place")
     seq = F.col("_place").cast("long") * 2 ** 25 + F.col("row_number")
     return records.join(placed, "import_job_id").withColumn("seq", seq).drop("_place")

@@ -9,7 +9,7 @@ from shopflow.operators import catalog as cat
 from shopflow.operators import imports as imp
 from shopflow.operators.validation import feed_validate as validate_feed
 from shopflow.plans.common import append_rows, output_dir, store, tables
-from shopflow.sources.feed_files import feed_scan, with_file_heads
+from shopflow.sources.feed_files import read_whole_files
 
 
 def _running_feed(jobs: DataFrame, feed: DataFrame) -> DataFrame:
@@ -61,25 +61,43 @@ def feed_import(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     return _import_feed(spark, root, jobs, feed, output_dir(spark, "feed-import", out_dir))
 
 
-def feed_file_import(spark: SparkSession, root: str, folder: str, files: DataFrame,
-                     out_dir: str | None = None) -> DataFrame:
+def feed_file_import(spark: SparkSession, root: str, files: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Run every pending and interrupted import from its uploaded file.
 
-    ``files`` names the file of each job (``import_job_id``, ``path``) under
-    ``folder``.  A job without a readable file ends as FAILED and changes
-    nothing else; the others run as in ``feed_import``.
+    ``files`` names the file of each job (``import_job_id``, ``path``).  A job
+    whose file is missing or damaged ends as FAILED and changes nothing else;
+    the others run as in ``feed_import``.
     """
-    out = output_dir(spark, "feed-file-import", out_dir)
     (jobs,) = tables(spark, root, "import_jobs")
+    return _import_files(spark, root, jobs, files, output_dir(spark, "feed-file-import", out_dir))
+
+
+def feed_upload_import(spark: SparkSession, root: str, uploads: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Register uploaded files as jobs and import them at once, one row per file.
+
+    ``uploads``: ``ts``, ``file_reference`` and ``path`` of each file.  Files are
+    imported in the order of their upload; a missing or damaged one fails its job
+    and changes nothing.  The tables it writes hold these jobs only, and the
+    whole catalog.
+    """
+    out = output_dir(spark, "feed-upload-import", out_dir)
+    registered = store(spark, imp.import_job_register(uploads.withColumn(
+        "original_filename", F.element_at(F.split("file_reference", "/"), -1))), out, "registered")
+    files = registered.select("file_reference", "import_job_id").join(uploads.select("file_reference", "path"), "file_reference")
+    summary = _import_files(spark, root, imp.registered_jobs(registered), files, out)
+    return registered.select("file_reference", "import_job_id").join(summary, "import_job_id").select(
+        "file_reference", "status", "total_rows", "accepted_rows", "rejected_rows")
+
+
+def _import_files(spark: SparkSession, root: str, jobs: DataFrame, files: DataFrame, out: str) -> DataFrame:
     running = imp.running_jobs(jobs)
-    heads = with_file_heads(running.select(F.col("id").alias("import_job_id")).join(
-        files.select("import_job_id", "path"), "import_job_id", "left"))
-    readable = store(spark, heads.filter(F.col("size_bytes").isNotNull()), out, "readable_files")
-    good = readable.select(F.col("import_job_id").alias("id"))
-    failed = store(spark, imp.fail_jobs(running.join(good, "id", "left_anti")), out, "failed_jobs")
-    records = imp.numbered_records(feed_scan(spark, folder, readable), running)
+    named = running.select(F.col("id").alias("import_job_id")).join(files.select("import_job_id", "path"), "import_job_id", "left")
+    records = store(spark, read_whole_files(named), out, "file_records")
+    faulty = records.filter(F.col("fault").isNotNull()).select(F.col("import_job_id").alias("id"))
+    failed = store(spark, imp.fail_jobs(running.join(faulty, "id", "left_semi")), out, "failed_jobs")
+    feed = imp.numbered_records(records.filter(F.col("fault").isNull()).drop("fault"), running)
     others = jobs.join(failed, "id", "left_anti").select(jobs.columns)
-    return _import_feed(spark, root, others.unionByName(failed), records, out, failed)
+    return _import_feed(spark, root, others.unionByName(failed), feed, out, failed)
 
 
 def _import_feed(spark: SparkSession, root: str, jobs: DataFrame, feed: DataFrame, out: str,

@@ -3,19 +3,23 @@
 Feed files are RFC 4180 CSV with the header
 ``name,sku,description,category,price,stock,weight_kg``.  Fields are
 positional strings: a missing field is null, an empty one is ``''``, extra
-fields are ignored and nothing is trimmed.  Files are read with
-``multiLine`` so quoted newlines stay inside their field; such files are not
-split, so parallelism comes from reading many files at once.
+fields are ignored and nothing is trimmed.  Quoted newlines stay inside their
+field, so files are not split and parallelism comes from reading many at once.
+
+``feed_scan`` reads with Spark's own CSV reader, which makes the best of damaged
+files.  ``read_whole_files`` is strict: a fault anywhere in a file sets all of
+it aside, as an import must not take in half a feed.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -171,3 +175,68 @@ def feed_file_check(uploads: DataFrame,
                .otherwise(F.lit("OK")))
     return with_file_heads(uploads, open_file).select(
         "file_reference", "original_filename", "size_bytes", verdict.alias("verdict"))
+
+
+# One field and what ends it.  White space may follow a closing quote; it does not belong to the field.
+_FIELD_AND_END = re.compile(r'(?:"((?:[^"]|"")*+)"[^\S\r\n\x85\xa0\u2007\u202f]*|((?!")[^,\r\n]*))(,|\r\n|\r|\n|\Z)')
+_WHOLE_FILE = pa.schema([("import_job_id", pa.string()), ("fault", pa.string()), ("row_number", pa.int32()),
+                         *((f, pa.string()) for f in FEED_FIELDS), ("raw_line", pa.string())])
+
+
+def csv_records(text: str) -> list[list[str]] | None:
+    """All records of a CSV text, or none if a quoted field does not end as it should.
+
+    Lines end in LF, CRLF or CR; empty lines are no records.
+    """
+    records, fields, at, end = [], [], 0, ""
+    while at < len(text) or end == ",":
+        found = _FIELD_AND_END.match(text, at)
+        if not found:
+            return None
+        quoted, plain, end = found.groups()
+        fields.append(plain if quoted is None else quoted.replace('""', '"'))
+        at = found.end()
+        if end != ",":
+            if len(fields) > 1 or fields[0] or quoted is not None:
+                records.append(fields)
+            fields = []
+    return records
+
+
+def _whole_file(path: str | None, open_file: Callable[[str], BinaryIO]) -> tuple[str | None, list[list[str]]]:
+    """A fault, or the records after the header."""
+    try:
+        with open_file(path or "") as file:
+            text = file.read().decode("utf-8")
+    except OSError:
+        return "UNREADABLE", []
+    except UnicodeDecodeError:
+        return "BAD_ENCODING", []
+    records = csv_records(text)
+    return ("BAD_QUOTING", []) if records is None else (None, records[1:])
+
+
+def read_whole_files(files: DataFrame, open_file: Callable[[str], BinaryIO] = open_stored_file) -> DataFrame:
+    """The records of every file (``import_job_id``, ``path``), or why it cannot be read.
+
+    A file has one row with ``fault`` UNREADABLE (missing), BAD_ENCODING (not
+    UTF-8) or BAD_QUOTING (an unclosed quote, or text behind a closing one), or
+    else one row per record after the header: ``row_number`` from 1, the seven
+    fields and ``raw_line`` with all fields, extra ones included.  A task holds
+    one file at a time, which is at most one upload.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for job, path in zip(batch.column("import_job_id").to_pylist(), batch.column("path").to_pylist()):
+                fault, records = _whole_file(path, open_file)
+                if fault:
+                    yield pa.RecordBatch.from_pylist([{"import_job_id": job, "fault": fault}], _WHOLE_FILE)
+                for at in range(0, len(records), 4096):
+                    yield pa.RecordBatch.from_pylist([
+                        {"import_job_id": job, "row_number": number, **dict(zip(FEED_FIELDS, fields)), "raw_line": ",".join(fields)}
+                        for number, fields in enumerate(records[at:at + 4096], at + 1)], _WHOLE_FILE)
+
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    fields = ", ".join(f"{f} string" for f in FEED_FIELDS)
+    return files.select("import_job_id", "path").repartition(tasks, "path").mapInArrow(
+        read, f"import_job_id string, fault string, row_number int, {fields}, raw_line string")

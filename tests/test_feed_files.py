@@ -2,8 +2,12 @@
 
 import os
 
-from shopflow.plans.import_jobs import feed_file_import
-from shopflow.sources.feed_files import FEED_HEADER, MAX_UPLOAD_BYTES, feed_file_check, feed_scan
+from datetime import datetime, timedelta
+
+import pytest
+
+from shopflow.plans.import_jobs import feed_file_import, feed_upload_import
+from shopflow.sources.feed_files import FEED_HEADER, MAX_UPLOAD_BYTES, csv_records, feed_file_check, feed_scan
 from shopflow.sources.tables import read_table
 
 # Made-up feed content for the tests, with odd records on purpose.
@@ -61,10 +65,45 @@ def test_import_from_files_fails_only_the_job_without_one(spark, data_root, tmp_
     data = (FEED_HEADER + "\rLamp,FILE-1,bright,Books,2,3,0.5\rLamp,x,bright,Books,2,3,0.5\rMug\r").encode()
     paths = [(job, _write(folder, f"{job} é.csv", data)) for job in others] + [(gone, folder + "/gone.csv")]
     files = spark.createDataFrame(paths, "import_job_id string, path string")
-    got = {r.import_job_id: tuple(r)[1:] for r in feed_file_import(spark, root, folder, files, out).collect()}
+    got = {r.import_job_id: tuple(r)[1:] for r in feed_file_import(spark, root, files, out).collect()}
     assert got.pop(gone)[0] == "FAILED"
     assert got == {job: ("COMPLETED", 3, 1, 2, 1) for job in others}
     after = {r.id: r for r in read_table(spark, [root, out], "import_jobs").collect()}
     assert after[gone].status == "FAILED" and len(after) == jobs.count()
     new = read_table(spark, [root, out], "products").filter("sku = 'FILE-1'").collect()
     assert [r.version for r in new] == [len(others) - 1]
+
+
+@pytest.mark.parametrize("text,records", [
+    ("", []), ("\n\r\n\r", []), ("a", [["a"]]), ("a,", [["a", ""]]), (",\n", [["", ""]]), ('""', [[""]]), (" \n", [[" "]]),
+    ("a,b\rc\r\n\nd\n", [["a", "b"], ["c"], ["d"]]),
+    ('"a ""b"", \r\nc" \t,d', [['a "b", \r\nc', "d"]]),
+    ('a"b, "c"', [['a"b', ' "c"']]),
+    ('"a', None), ('a\n"b"c,d', None), ('"a\n"" b', None), ('"a"\u00a0,b', None)])
+def test_strict_records(text, records):
+    assert csv_records(text) == records
+
+
+def test_uploads_with_a_fault_change_nothing(spark, data_root, tmp_path):
+    root, out = f"{data_root}/sf0.001", str(tmp_path / "out")
+    # Made-up feeds; all but the first two and the last are damaged behind a good record.
+    good = f"{FEED_HEADER}\nLamp,%s,bright,Books,%s,3,0.5\n"
+    feeds = {"1 é+.csv": good % ("UP-1", 5) + 'Mug,UP-1,"a\nb",Books,6,3,0.5,more,"x,y"\nMug,?\n', "2.csv": FEED_HEADER,
+             "3.csv": good % ("UP-3", 1) + '"open', "4.csv": good % ("UP-4", 1) + '"a"b,c\n', "5.csv": good % ("UP-5", 1) + "é",
+             "6.csv": None, "7.csv": good % ("UP-1", 7)}
+    rows = []
+    for hour, (name, text) in enumerate(feeds.items()):
+        path = str(tmp_path / name)
+        if text is not None:
+            _write(str(tmp_path), name, text.encode("latin-1" if name == "5.csv" else "utf-8"))
+        rows.append((datetime(2026, 1, 1) + timedelta(hours=hour), f"feeds/{name}", path))
+    uploads = spark.createDataFrame(rows, "ts timestamp, file_reference string, path string")
+    got = {r.file_reference[6:]: tuple(r)[1:] for r in feed_upload_import(spark, root, uploads, out).collect()}
+    assert got == {"1 é+.csv": ("COMPLETED", 3, 2, 1), "2.csv": ("COMPLETED", 0, 0, 0), "7.csv": ("COMPLETED", 1, 1, 0),
+                   **{f"{k}.csv": ("FAILED", 0, 0, 0) for k in range(3, 7)}}
+    new = {r.sku: r for r in read_table(spark, [root, out], "products").filter("sku like 'UP-%'").collect()}
+    assert list(new) == ["UP-1"] and (new["UP-1"].version, new["UP-1"].price) == (2, 7)
+    (reject,) = spark.read.parquet(f"{out}/import_errors-added.parquet").collect()
+    assert reject.raw_line == "Mug,?" and reject.row_number == 3
+    assert spark.read.parquet(f"{out}/outbox_events-added.parquet").count() == 3
+    assert {r.status for r in spark.read.parquet(f"{out}/import_jobs.parquet").collect()} == {"COMPLETED", "FAILED"}
