@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.functions.json import parse_json_text
 from shopflow.functions.labels import plain_money
 from shopflow.operators.sequence import exclusive_prefix_sum, position_in_group
 from shopflow.sources.tables import OUTBOX_COLUMNS
@@ -154,3 +155,51 @@ def messages_of(events: DataFrame) -> DataFrame:
     """The message of each event: ``topic``, ``key`` (aggregate id), ``value``."""
     return events.select(F.col("id").alias("event_id"), "topic", F.col("aggregate_id").alias("key"),
                          F.col("payload").alias("value"))
+
+
+def after_send(events: DataFrame, answers: DataFrame | None) -> DataFrame:
+    """PENDING events after they were sent once.
+
+    ``answers``: ``event_id, succeeded``; an event without an answer failed.  None
+    stands for success throughout.  A success makes an event PUBLISHED, the
+    failure that brings ``retry_count`` to the limit makes it FAILED.
+    """
+    if answers is None:
+        told = events.withColumn("_ok", F.lit(True))
+    else:
+        good = answers.filter("succeeded").select(F.col("event_id").alias("id"), F.lit(True).alias("_ok")).distinct()
+        told = events.join(good, "id", "left").withColumn("_ok", F.coalesce("_ok", F.lit(False)))
+    retries = F.col("retry_count") + (~F.col("_ok")).cast("int")
+    status = F.when(F.col("_ok"), "PUBLISHED").when(retries >= MAX_RETRIES, "FAILED").otherwise("PENDING")
+    changed = {"status": status, "retry_count": retries,
+               "processed_at": F.when(status != "PENDING", F.current_timestamp())}
+    return told.select(*[changed.get(c, F.col(c)).alias(c) for c in OUTBOX_COLUMNS])
+
+
+ORDER_MESSAGE = "order_id string, day date, sku string, quantity bigint, total decimal(12,2)"
+DAILY_SALES = "day date, sku string, orders bigint, units bigint, revenue decimal(22,2)"
+
+
+def read_order_messages(messages: DataFrame) -> DataFrame:
+    """Add the fields of OrderPlaced messages; ``order_id`` is null if any field is missing or of the wrong kind.
+
+    The day is that of the message time in UTC.
+    """
+    parsed = messages.withColumn("_json", parse_json_text(F.col("value")))
+
+    def field(name: str, kind: str) -> F.Column:
+        value = F.try_variant_get("_json", f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == kind, F.try_variant_get("_json", f"$.{name}", kind.lower()))
+    parsed = parsed.select("*", field("orderId", "STRING").alias("order_id"), field("sku", "STRING").alias("sku"),
+                           field("quantity", "BIGINT").alias("quantity"), field("total", "STRING").alias("_total"))
+    total = F.when(F.col("_total").rlike(r"\A-?[0-9]+\.[0-9]{2}\z"), F.col("_total").try_cast("decimal(12,2)"))
+    good = F.col("sku").isNotNull() & F.col("quantity").isNotNull() & total.isNotNull()
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))
+    return parsed.select("place", "ts", "value", F.when(good, F.col("order_id")).alias("order_id"), day.alias("day"), "sku",
+                         "quantity", total.alias("total"))
+
+
+def daily_sales(orders: DataFrame) -> DataFrame:
+    """Totals per day and product of orders that are each there once."""
+    return orders.groupBy("day", "sku").agg(
+        F.count("*").alias("orders"), F.sum("quantity").alias("units"), F.sum("total").cast("decimal(22,2)").alias("revenue"))

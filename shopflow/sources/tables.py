@@ -10,10 +10,10 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(12, 2)
@@ -90,9 +90,25 @@ def added_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}-added.parquet")
 
 
-def _read_if_there(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+#: Tables whose rows change; a stream stores such a row again, under a later batch number.
+CHANGING_KEYS = {"products": ["sku"], "import_jobs": ["id"], "outbox_events": ["id"]}
+
+
+def changes_path(root: str, name: str) -> str:
+    """Where a stream stores the rows of table ``name`` it adds or changes, by ``batch``."""
+    return os.path.join(root, name)
+
+
+def latest_rows(changes: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's row of its last ``batch``."""
+    others = [c for c in changes.columns if c not in (*key, "batch")]
+    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*others), "batch").alias("_row"))
+    return latest.select(*key, "_row.*").select([c for c in changes.columns if c != "batch"])
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -103,21 +119,29 @@ def read_table(spark: SparkSession, root: str | Sequence[str], name: str) -> Dat
     """Read table ``name`` with its schema.
 
     ``root`` is a folder of tables, or such a folder followed by the output
-    folders of the runs made since, oldest first.  The newest whole copy of
-    the table counts, together with the rows that later runs added to it.
+    folders of the batch jobs and streams run since, oldest first.  The newest
+    whole copy of the table counts, together with what later runs added or changed.
     """
     first, *runs = [root] if isinstance(root, str) else root
-    added = []
+    schema, later = SCHEMAS[name], []
+    by_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     for folder in reversed(runs):
-        new_rows = _read_if_there(spark, added_path(folder, name), name)
-        if new_rows is not None:
-            added.append(new_rows)
-        whole = _read_if_there(spark, table_path(folder, name), name)
-        if whole is not None:
+        later.append((_read_if_there(spark, added_path(folder, name), schema),
+                      _read_if_there(spark, changes_path(folder, name), by_batch)))
+        table = _read_if_there(spark, table_path(folder, name), schema)
+        if table is not None:
             break
     else:
-        whole = spark.read.schema(SCHEMAS[name]).parquet(table_path(first, name))
-    return reduce(DataFrame.unionByName, added, whole)
+        table = spark.read.schema(schema).parquet(table_path(first, name))
+    for added, changes in reversed(later):
+        if added is not None:
+            table = table.unionByName(added)
+        if changes is not None and name in CHANGING_KEYS:
+            changes = latest_rows(changes, CHANGING_KEYS[name])
+            table = table.join(changes.select(CHANGING_KEYS[name]), CHANGING_KEYS[name], "left_anti").select(schema.names)
+        if changes is not None:
+            table = table.unionByName(changes.select(schema.names))
+    return table
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
