@@ -19,7 +19,7 @@ from shopflow.functions.json import json_string_field, reasons_from_text
 from shopflow.functions.labels import second_label
 from shopflow.functions.text import is_uuid, jtrim
 from shopflow.operators.sequence import position_in_group
-from shopflow.operators.validation import feed_validate
+from shopflow.operators.validation import codes_where, feed_validate
 from shopflow.sources.tables import PRODUCT_COLUMNS
 
 RUNNING = ("PENDING", "PROCESSING")
@@ -143,6 +143,27 @@ def product_upsert(products: DataFrame, accepted: DataFrame, id_base: int) -> Da
     return merged.untouched.unionByName(merged.changed)
 
 
+def import_change_preview(products: DataFrame, accepted: DataFrame) -> DataFrame:
+    """What accepted rows would do to each product: its winning row, and which values that changes.
+
+    ``changed`` is null for a new product.  A missing description equals an empty one.
+    """
+    last = accepted.groupBy("sku").agg(F.count("*").alias("accepted_rows"), F.max_by(
+        F.struct("import_job_id", "row_number", *VALUE_COLUMNS), "seq").alias("new"))
+    stored = products.select("sku", F.struct(*VALUE_COLUMNS).alias("old"))
+    joined = last.join(stored, "sku", "left")
+
+    def value(side: str, name: str) -> F.Column:
+        column = F.col(f"{side}.{name}")
+        return F.coalesce(column, F.lit("")) if name == "description" else column
+    differs = [(~value("old", c).eqNullSafe(value("new", c)), c) for c in VALUE_COLUMNS]
+    is_new = F.col("old").isNull()
+    return joined.select(
+        "sku", is_new.alias("is_new"), "accepted_rows", "new.import_job_id", "new.row_number",
+        F.when(~is_new, codes_where(differs)).alias("changed"), F.col("old.price").alias("old_price"),
+        F.col("new.price").alias("new_price"), F.col("old.stock").alias("old_stock"), F.col("new.stock").alias("new_stock"))
+
+
 def import_counters(jobs: DataFrame, feed_rows: DataFrame, rejects: DataFrame) -> DataFrame:
     """Per running job: records read, rejects stored, accepted as the difference."""
     totals = feed_rows.groupBy("import_job_id").agg(F.count(F.lit(1)).alias("_total"))

@@ -203,3 +203,85 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     """Totals per day and product of orders that are each there once."""
     return orders.groupBy("day", "sku").agg(
         F.count("*").alias("orders"), F.sum("quantity").alias("units"), F.sum("total").cast("decimal(22,2)").alias("revenue"))
+
+
+def _is_object(parsed: F.Column) -> F.Column:
+    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT<"), F.lit(False))
+
+
+def _text_of(parsed: F.Column, field: str) -> F.Column:
+    """A string field of a parsed object, else null."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
+    return F.when(_is_object(parsed) & (kind == "STRING"), F.try_variant_get(parsed, f"$.{field}", "string"))
+
+
+def announced_sources(jobs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """What must have an event of its own, and its payload: every import job, and every confirmed order with lines."""
+    envelopes = import_requested_envelopes(jobs).unionByName(order_placed_envelopes(orders, lines))
+    return envelopes.select("event_type", "aggregate_type", "aggregate_id", F.col("payload").alias("needed"))
+
+
+def event_reconciliation(outbox: DataFrame, jobs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders and import jobs whose events are missing, surplus, wrong or given up.
+
+    Expected are one OrderPlaced per confirmed order with lines, one
+    ImportRequested per job, and a ProductImported per accepted row of a COMPLETED
+    job, found by the job its payload names ('' if it names none); those of other
+    jobs are left out.  Payloads are compared as JSON values, whatever their
+    spacing and the order of their fields.
+    """
+    events = outbox.filter(F.col("event_type").isin(*TOPICS)).select(
+        "event_type", "aggregate_id", "status", parse_json_text(F.col("payload")).alias("json"))
+    imported = F.col("event_type") == "ProductImported"
+    events = events.select("event_type", F.when(imported, F.coalesce(_text_of(F.col("json"), "importJobId"), F.lit("")))
+                           .otherwise(F.col("aggregate_id")).alias("source_id"), "status", F.to_json("json").alias("payload"))
+    needed = announced_sources(jobs, orders, lines).select(
+        "event_type", F.col("aggregate_id").alias("source_id"), F.lit(1).cast("bigint").alias("expected"),
+        F.to_json(F.parse_json("needed")).alias("needed"))
+    accepted = jobs.select(F.lit("ProductImported").alias("event_type"), F.col("id").alias("source_id"),
+                           F.when(F.col("status") == "COMPLETED", F.col("accepted_rows")).cast("bigint").alias("expected"))
+    source = ["event_type", "source_id"]
+    # Equal payloads of a source count together, so a busy job's events shrink before they are moved.
+    kinds = events.groupBy(*source, "payload").agg(
+        F.count("*").alias("found"), F.count(F.when(F.col("status") == "FAILED", 1)).alias("given_up"))
+    judged = kinds.join(needed.drop("expected"), source, "left")
+    wrong = F.when(F.col("needed").isNotNull() & ~F.col("payload").eqNullSafe(F.col("needed")), F.col("found")).otherwise(0)
+    found = judged.groupBy(*source).agg(F.sum("found").alias("found"), F.sum(wrong).alias("wrong_payload"),
+                                        F.sum("given_up").alias("given_up"))
+    expected = needed.drop("needed").unionByName(accepted).withColumn("known", F.lit(True))
+    rows = expected.join(found, source, "full").filter(F.col("known").isNull() | F.col("expected").isNotNull())
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("expected", "found", "wrong_payload", "given_up")]
+    return rows.select(*source, *counts).filter("expected != found or wrong_payload > 0 or given_up > 0")
+
+
+def outbox_repair(outbox: DataFrame, jobs: DataFrame, orders: DataFrame, lines: DataFrame, id_base: int) -> DataFrame:
+    """The whole outbox after repair, with a column ``action`` that is null for events left as they were.
+
+    A source without an event gets one (WRITTEN).  An unreadable payload of a
+    source's event is replaced (RESTORED).  Given-up events with a readable payload
+    are released (RETRIED), also those of imported products.  All of these are
+    then PENDING without retries.  New ids follow ``id_base``.
+    """
+    needed = announced_sources(jobs, orders, lines)
+    events = outbox.withColumn("_json", parse_json_text(F.col("payload"))).join(
+        needed.select("event_type", "aggregate_id", "needed"), ["event_type", "aggregate_id"], "left")
+    json, failed = F.col("_json"), F.col("status") == "FAILED"
+    product = ((F.col("event_type") == "ProductImported") & _text_of(json, "sku").isNotNull()
+               & _text_of(json, "importJobId").isNotNull())
+    action = (F.when(F.col("needed").isNotNull() & ~_is_object(json), "RESTORED")
+              .when(failed & (F.col("needed").isNotNull() | product), "RETRIED"))
+    fresh = {"status": F.lit("PENDING"), "retry_count": F.lit(0), "processed_at": F.lit(None).cast("timestamp")}
+    events = events.withColumn("action", action)
+    changed = {**fresh, "payload": F.when(F.col("action") == "RESTORED", F.col("needed")).otherwise(F.col("payload"))}
+    kept = events.select(*[F.when(F.col("action").isNotNull(), changed[c]).otherwise(F.col(c)).alias(c) if c in changed
+                           else F.col(c) for c in OUTBOX_COLUMNS], "action")
+    made = orders.select(F.col("id").alias("aggregate_id"), F.lit("OrderPlaced").alias("event_type"), "created_at").unionByName(
+        jobs.select(F.col("id").alias("aggregate_id"), F.lit("ImportRequested").alias("event_type"), "created_at"))
+    missing = needed.join(outbox.select("event_type", "aggregate_id"), ["event_type", "aggregate_id"], "left_anti").join(
+        made, ["event_type", "aggregate_id"])
+    written = missing.select(
+        (F.lit(id_base) + 1 + F.monotonically_increasing_id()).alias("id"), "aggregate_type", "aggregate_id", "event_type",
+        _topic_of(F.col("event_type")).alias("topic"), F.col("needed").alias("payload"), fresh["status"].alias("status"),
+        fresh["retry_count"].alias("retry_count"), "created_at", fresh["processed_at"].alias("processed_at"),
+        F.lit("WRITTEN").alias("action"))
+    return kept.unionByName(written)

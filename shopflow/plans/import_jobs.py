@@ -46,6 +46,12 @@ def product_upsert(spark: SparkSession, root: str, out_dir: str | None = None) -
     return store(spark, merged.untouched.unionByName(merged.changed), out, "products")
 
 
+def import_change_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What importing the waiting feeds would do to each product (no writes)."""
+    products, feed = tables(spark, root, "products", "feed_rows")
+    return imp.import_change_preview(products, imp.screen_feed(feed, products).accepted)
+
+
 def import_counters(spark: SparkSession, root: str) -> DataFrame:
     """Per running job: records, rejects and accepted rows."""
     jobs, feed, products, errors = tables(spark, root, "import_jobs", "feed_rows", "products",

@@ -48,6 +48,23 @@ def outbox_apply_attempts(spark: SparkSession, root: str, out_dir: str | None =
                  output_dir(spark, "outbox-attempts", out_dir), "outbox_events")
 
 
+def event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and import jobs that the outbox does not tell the truth about."""
+    outbox, jobs, orders, lines = tables(spark, root, "outbox_events", "import_jobs", "shop_orders", "order_lines")
+    return ob.event_reconciliation(outbox, jobs, orders, lines)
+
+
+def outbox_repair(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write missing events, restore unreadable ones and release given-up ones; writes the outbox table."""
+    outbox, jobs, orders, lines = tables(spark, root, "outbox_events", "import_jobs", "shop_orders", "order_lines")
+    out = output_dir(spark, "outbox-repair", out_dir)
+    repaired = store(spark, ob.outbox_repair(outbox, jobs, orders, lines, imp.max_id(outbox)), out, "repaired")
+    store(spark, repaired.drop("action"), out, "outbox_events")
+    written = F.col("action") == "WRITTEN"
+    return repaired.filter(F.col("action").isNotNull()).select(
+        F.when(~written, F.col("id")).alias("event_id"), "event_type", "aggregate_id", "action")
+
+
 # Reference SQL (DuckDB dialect) for the jobs above with default parameters.
 OUTBOX_PENDING_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY created_at, id) AS INTEGER) AS position, *
