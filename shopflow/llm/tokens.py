@@ -44,12 +44,14 @@ _SPACES[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] |= 8
 
 
 def find_pieces(texts: pa.Array) -> Words:
-    """Cut whole texts before each run of white space, leaving nothing out."""
+    """Cut whole texts before each run of white space and between kinds of ASCII characters, leaving nothing out."""
     data, at = utf8_buffer(texts)
     kind = _SPACES[data]
     cut = np.zeros(len(data), dtype=bool)
     cut[1:] = (kind[1:] & 1 > 0) & (kind[:-1] & 3 == 0)
     cut[2:] &= (kind[1:-1] & 8 == 0) | (kind[:-2] & 4 == 0)
+    of_word = _WORDS.kinds[data]
+    cut[1:] |= (of_word[1:] != of_word[:-1]) & (of_word[1:] > 0) & (of_word[:-1] > 0)
     cut[at[at < len(data)]] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts[1:], len(data))[:len(starts)]
