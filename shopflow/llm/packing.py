@@ -20,7 +20,9 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.storage import stored
 from shopflow.llm.tokens import token_cache
 from shopflow.llm.words import slices
+from shopflow.session import new_run_dir
 
 Filling = tuple[int, ...]
 Plan = list[tuple[Filling, int]]  # lengths that share a sequence, and how many such sequences
@@ -217,15 +220,31 @@ def _pieces(tokenizer: str, capacity: int, end_id: int, with_ids: bool):
                 if with_ids:
                     columns["ids"] = pa.array([b.tobytes() for b in bodies], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
+        pa.default_memory_pool().release_unused()  # the worker lives on
     return pieces
 
 
-def _place(places):
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = places.value.find(batch.column("length").to_numpy(), batch.column("number").to_numpy())
-            yield (batch.drop_columns(["number"]).append_column("sequence_id", pa.array(sequence))
-                   .append_column("offset", pa.array(offset)))
+def _place(places, offsets: str, capacity: int):
+    """Sequence and offset of pieces by task, length and number; a task reads the few offsets it needs."""
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        system, base = fs.FileSystem.from_uri(offsets)
+        before: dict[int, np.ndarray] = {}
+
+        def of_task(task: int) -> np.ndarray:
+            """How many pieces of each length earlier tasks have."""
+            if task not in before:
+                found = parquet.read_table(f"{base}/task={task}", columns=["length", "before"], filesystem=system, partitioning=None)
+                before[task] = np.zeros(capacity + 1, dtype=np.int64)
+                before[task][found["length"].to_numpy()] = found["before"].to_numpy()
+            return before[task]
+
+        for columns in parts:
+            tasks, length, number = (c.to_numpy() for c in columns)
+            for task in np.unique(tasks).tolist():
+                number = np.where(tasks == task, number + of_task(task)[length], number)
+            sequence, offset = places.value.find(length, number)
+            yield pd.DataFrame({"sequence_id": sequence, "offset": offset})
     return place
 
 
@@ -251,9 +270,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, id_column: str = "doc_i
     counts = counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     by_length = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places = documents.sparkSession.sparkContext.broadcast(Places(plan_sequences(by_length, capacity)))
-    numbered = pieces.join(counts.drop("n"), ["task", "length"]).withColumn("number", F.col("number") + F.col("before"))
-    keep = ["id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-    placed = numbered.select(*keep, "number").mapInArrow(
-        _place(places), f"id {kind}, piece int, start long, length long, ids_crc32 long"
-        + ", ids binary" * with_ids + ", sequence_id long, offset long")
-    return placed.withColumnRenamed("id", id_column)
+    # The token ids stay where they are: neither a shuffle nor Python sees them again.
+    offsets = new_run_dir(documents.sparkSession, "piece-offsets")
+    counts.select("task", "length", "before").repartition("task").write.partitionBy("task").parquet(offsets)
+    place = _place(places, offsets, capacity)
+    keep = [F.col("id").alias(id_column), "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+    return pieces.withColumn("_place", place("task", "length", "number")).select(*keep, "_place.*")
