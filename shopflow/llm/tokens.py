@@ -18,6 +18,7 @@ _SLOTS = 1 << 21
 _POOL = 12_000_000
 _MARK = "\0"
 _BREAK = "\r"
+_TOGETHER = 32
 
 
 def _kinds() -> np.ndarray:
@@ -89,7 +90,9 @@ class WordCache:
         self.used = 0
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A few texts at a time: what the tokenizer returns is many times larger than the ids.
+        return [np.array(e.ids, dtype=np.uint32) for k in range(0, len(texts), _TOGETHER)
+                for e in self.tokenizer.encode_batch_fast(texts[k:k + _TOGETHER], add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some words, and how many each word has."""
