@@ -108,10 +108,11 @@ def test_neighbours_recall_and_ties(spark):
 
 def test_personal_data_job_counts_each_kind(spark, tmp_path):
     # Addresses and numbers below are made up for this test.
-    text = "a@b.org c@d.org 10.0.0.1 4111 1111 1111 1111, +49 30 123456789 and +49 30 987654321 or +49 30 555555555"
-    spark.createDataFrame([(1, text), (2, None), (3, "nothing")], "doc_id long, text string").write.parquet(
+    text = "a@b.org c@d.org 10.0.0.1, 4111 1111 1111 1111, +49 30 123456789 and +49 30 987654321 or +49 30 555555555"
+    joined = "10.0.0.1 4111 1111 1111 1111"  # one run of digits from the address on, so no card number
+    spark.createDataFrame([(1, text), (2, None), (3, joined)], "doc_id long, text string").write.parquet(
         str(tmp_path / "documents.parquet"))
     rows = {r.doc_id: r for r in jobs.personal_data_spans(spark, str(tmp_path)).collect()}
-    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(rows.items())] == [(2, 1, 1, 3), (0, 0, 0, 0), (0, 0, 0, 0)]
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(rows.items())] == [(2, 1, 1, 3), (0, 0, 0, 0), (0, 1, 0, 0)]
     email = text.index("c@d")
     assert f"email:{email}:{email + 7}" in rows[1].spans
