@@ -36,6 +36,7 @@ Filling = tuple[int, ...]
 Plan = list[tuple[Filling, int]]  # lengths that share a sequence, and how many such sequences
 FILLINGS = 12  # fillings tried for one largest piece
 STEPS = 400  # search steps for one filling list
+SLICE = 500_000  # bytes of text encoded at once
 BRANCHES = 1500  # fillings placed after the first whole packing before the best one is taken
 
 
@@ -196,7 +197,7 @@ def _pieces(tokenizer: str, capacity: int, end_id: int, with_ids: bool):
         cache, task = token_cache(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)  # pieces of each length in this task so far
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 ids, sizes = cache.encode(part.column("text"))
                 ends = np.cumsum(sizes)
                 ids, sizes = np.insert(ids, ends, end_id).astype("<u4"), sizes + 1
@@ -220,7 +221,6 @@ def _pieces(tokenizer: str, capacity: int, end_id: int, with_ids: bool):
                 if with_ids:
                     columns["ids"] = pa.array([b.tobytes() for b in bodies], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
-        pa.default_memory_pool().release_unused()  # the worker lives on
     return pieces
 
 

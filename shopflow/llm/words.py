@@ -9,6 +9,7 @@ of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -104,6 +105,14 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, at - at[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: workers outlive their tasks and share an executor's memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES, rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of at most ``rows`` rows whose texts hold about ``most`` bytes."""
     if not batch.num_rows:
@@ -114,6 +123,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES, rows: in
     for lo, hi in zip(cuts, cuts[1:]):
         for at in range(lo, hi, rows):
             yield batch.slice(at, min(rows, hi - at))
+    release_memory()
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
