@@ -41,9 +41,7 @@ STATE, FEED, CREATE, EDIT, DELETE, PURCHASE = -1, 0, 1, 2, 3, 4  # kinds of rows
 UNKNOWN, LIVE, DELETED = 0, 1, 2
 APPROVED = 1
 CENT_LIMIT = co.AMOUNT_LIMIT * 100
-EVENT_COLUMNS = ("sku string, number long, kind int, source int, seq long, ts timestamp, values1 long, values2 long,"
-                 " price long, stock long, version long, flag int")
-DECIDED = ("sku string, number long, source int, seq long, ts timestamp, outcome string, version_after int, sets boolean,"
+DECIDED = ("sku string, number long, source int, seq long, ts long, outcome string, version_after int, sets boolean,"
            " price long, stock long")
 ENDLESS = 1 << 62
 
@@ -158,8 +156,10 @@ def after_chunk(results: list[int], start: list[int]) -> tuple[bool, list[int]]:
     guess, exact = results[:6], results[6:12]
     if start == guess:
         return True, exact
+    if start[0] == DELETED:  # no request brings a product back
+        return True, start
     if start[0] != LIVE or guess[0] != LIVE:
-        return False, exact
+        return False, start if exact[0] == guess[0] else exact
     rows = range(12, len(results), 15)
     at = next((k for k in rows if results[k] == start[1]), rows[-1])
     version, least, below, priced, own, *unchanged = results[at:at + 9]
@@ -167,15 +167,24 @@ def after_chunk(results: list[int], start: list[int]) -> tuple[bool, list[int]]:
     holds = least <= more < below and not (priced and start[4] != guess[4])
     if version >= 0:
         return holds and (bool(own) or unchanged != start[2:]), end
-    values = end[2:] if own else [*start[2:5], end[5] + more]
+    left = end[5] + more
+    values = end[2:] if own else [*start[2:5], left if holds else max(left, 0)]
     return holds, [end[0], start[1] + end[1], *values]
 
 
+def _items(column: pa.Array) -> list:
+    # Over NumPy this takes a tenth of the time, but there a null turns integers into floats.
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Rows of a timeline one by one, with the two value hashes in one tuple."""
+    """Rows of a timeline one by one, with the two value hashes in one tuple.
+
+    What a kind of request does not have is -1.
+    """
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in (
-            "sku", "number", "kind", "source", "seq", "ts", "values1", "values2", "price", "stock", "version", "flag")]
+        columns = [_items(batch.column(c)) for c in ("sku", "number", "kind", "source", "seq", "ts")]
+        columns += [_items(batch.column(c).fill_null(-1)) for c in ("values1", "values2", "price", "stock", "version", "flag")]
         for sku, number, kind, source, seq, ts, a, b, *rest in zip(*columns):
             yield sku, number, kind, source, seq, ts, (a, b), *rest
 
@@ -197,7 +206,7 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, most: int = 8192) -> Iter
 _RESULTS = pa.schema([("sku", pa.string()), ("number", pa.int64()), ("results", pa.list_(pa.int64()))])
 _LINKS = pa.schema([("sku", pa.string()), ("number", pa.int64()), ("state", pa.list_(pa.int64())), ("holds", pa.bool_())])
 _DECIDED = pa.schema([("sku", pa.string()), ("number", pa.int64()), ("source", pa.int32()), ("seq", pa.int64()),
-                      ("ts", pa.timestamp("us", "UTC")), ("outcome", pa.string()), ("version_after", pa.int32()),
+                      ("ts", pa.int64()), ("outcome", pa.string()), ("version_after", pa.int32()),
                       ("sets", pa.bool_()), ("price", pa.int64()), ("stock", pa.int64())])
 
 
@@ -279,7 +288,7 @@ def replay_timeline(events: DataFrame, products: DataFrame, keep: Callable[[Data
     order = ["sku", "at", "source", "seq"]
     # The id of a row after sorting is its place among all rows.
     events = keep(events.repartitionByRange(*order).sortWithinPartitions(*order).drop("at").withColumn(
-        "number", F.monotonically_increasing_id()), "timeline")
+        "number", F.monotonically_increasing_id()).withColumn("ts", F.unix_micros("ts")), "timeline")
     begin = F.shiftleft(F.shiftright("number", chunk_bits), chunk_bits)
 
     def by_chunk(rows: DataFrame) -> DataFrame:
@@ -308,7 +317,8 @@ def replay_timeline(events: DataFrame, products: DataFrame, keep: Callable[[Data
         guessed, turn = links.where("not holds").drop("holds"), turn + 1
     if turn:
         states = states.unionByName(links.drop("holds"))
-    return keep(by_chunk(_with_states(events, states)).mapInArrow(_decide, DECIDED), "timeline_decided")
+    decided = by_chunk(_with_states(events, states)).mapInArrow(_decide, DECIDED)
+    return keep(decided.withColumn("ts", F.timestamp_micros("ts")), "timeline_decided")
 
 
 class ShopReplay(NamedTuple):

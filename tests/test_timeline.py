@@ -109,3 +109,25 @@ def test_results_of_a_chunk_hold_for_other_starts():
             agree += 1
             assert after == product.state(), (requests, guess, other)
     assert agree > 500
+
+
+def test_products_deleted_or_created_early_settle_in_few_passes(spark, tmp_path):
+    rows = []
+    for seq in range(400):
+        for sku, turn, kind in (("GONE-01", 20, timeline.DELETE), ("NEW-001", 10, timeline.FEED)):
+            kind, stock = (kind, 500) if seq == turn else (timeline.PURCHASE, 1)
+            rows.append((sku, seq, 2, seq, START, kind, 1, 1, 1000, stock, None, 1))
+    events = spark.createDataFrame(rows, "sku string, at long, source int, seq long, ts timestamp, kind int, values1 long,"
+                                         " values2 long, price long, stock long, version long, flag int")
+    products = spark.createDataFrame([(1, "GONE-01", "Lamp", None, "ELECTRONICS", Decimal("10.00"), 40, Decimal("1.000"), 3,
+                                       None, START, START)], SCHEMAS["products"])
+    stored = []
+
+    def keep(df, name):
+        stored.append(name)
+        return store(spark, df, str(tmp_path), name)
+    decided = timeline.replay_timeline(events, products, keep, chunk_bits=3).where("source >= 0").collect()
+    served = {sku: sorted(r.seq for r in decided if r.sku == sku and r.outcome == "ALLOCATED") for sku in ("GONE-01", "NEW-001")}
+    assert served == {"GONE-01": list(range(20)), "NEW-001": list(range(11, 400))}
+    assert {r.ts for r in decided} == {START}
+    assert sum(n.startswith("timeline_results") for n in stored) <= 4
