@@ -2,6 +2,10 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from shopflow.operators import sequence
 from shopflow.operators.sequence import allocate_in_order, exclusive_prefix_sum
 
 
@@ -44,3 +48,21 @@ def test_exclusive_prefix_sum(spark):
     got = {(r.k, r.seq): r.before for r in exclusive_prefix_sum(df, "k", "seq", "v", "before", bucket=16).collect()}
     for k, seq, _ in rows:
         assert got[(k, seq)] == sum(v for k2, s2, v in rows if k2 == k and s2 < seq)
+
+
+@pytest.mark.parametrize("busy", [100, 10_000])
+def test_serving_takes_few_rounds_only_for_busy_keys(spark, monkeypatch, busy):
+    rng = random.Random(11)
+    rows = [("HOT" if i % 3 else f"k{i % 7}", i * 5, rng.choice([1, 2, 3, 30, None])) for i in range(900)]
+    caps, rounds = {"HOT": 500, **{f"k{i}": 10 * i for i in range(7)}}, []
+    real = sequence.allocate_in_order
+    monkeypatch.setattr(sequence, "allocate_in_order", lambda *a, **k: rounds.append(a[0].select("sku").distinct().collect()) or real(*a, **k))
+    df = spark.createDataFrame([(*r, caps[r[0]]) for r in rows], "sku string, seq bigint, quantity int, cap int")
+    got = {r.seq: (r.available, r.allocated) for r in
+           sequence.serve_in_order(df, "sku", "seq", F.col("quantity"), "cap", busy=busy, bucket=64).collect()}
+    left, expected = dict(caps), {}
+    for sku, seq, want in rows:
+        expected[seq] = (left[sku], want is not None and want <= left[sku])
+        left[sku] -= want if expected[seq][1] else 0
+    assert got == expected
+    assert [[r.sku for r in keys] for keys in rounds] == ([["HOT"]] if busy == 100 else [])
