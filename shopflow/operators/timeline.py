@@ -347,8 +347,9 @@ def replay_shop(feed: DataFrame, changes: DataFrame, purchases: DataFrame, payme
     checked = purchase_validate(purchases)
     requests = checked.filter("valid").withColumn("fingerprint", co.fingerprint(
         F.col("sku"), F.col("quantity"), F.col("payment_token"))).drop("valid", "reasons")
-    decisions = keep(co.idempotency_begin(requests, keys), "decisions")
-    owners = keep(co.key_owners(decisions, payments, orders), "owners")
+    begun = co.idempotency_begin(requests, keys).drop("fingerprint")
+    decisions = keep(co.settle_payments(begun, payments, orders), "decisions")
+    owners = co.key_owners(decisions)
 
     imports = rows.where(F.size("reasons") == 0).select(
         "sku", "at", F.lit(0).alias("source"), "seq", "ts", F.lit(FEED).alias("kind"), *_values_of(rows),
@@ -367,11 +368,11 @@ def replay_shop(feed: DataFrame, changes: DataFrame, purchases: DataFrame, payme
     price = (F.col("price") / 100).cast("decimal(12,2)")
     sold = decided.where("source = 2 and outcome != 'PRODUCT_NOT_FOUND'").select(
         "seq", price.alias("price"), F.col("stock").cast("int").alias("available"), "outcome", "version_after")
-    allocation = owners.join(sold.drop("version_after"), "seq").withColumn("amount", F.col("price") * F.col("quantity"))
-    allocation = keep(allocation, "allocation")
+    served = owners.join(sold.drop("version_after"), "seq", "left").withColumn("amount", F.col("price") * F.col("quantity"))
+    served = keep(served, "served")
     product_base, line_base, event_base = id_bases
     last_feed = feed.agg(F.max("seq")).first()[0] or 0
-    run = co.settle_checkout(checked, decisions, owners, allocation, products, keys, orders, lines, outbox,
+    run = co.settle_checkout(checked, decisions, served, products, keys, orders, lines, outbox,
                              event_base + last_feed + 1, line_base)
 
     no_total = none.cast("decimal(12,2)").alias("order_total")

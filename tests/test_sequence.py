@@ -66,3 +66,12 @@ def test_serving_takes_few_rounds_only_for_busy_keys(spark, monkeypatch, busy):
         left[sku] -= want if expected[seq][1] else 0
     assert got == expected
     assert [[r.sku for r in keys] for keys in rounds] == ([["HOT"]] if busy == 100 else [])
+
+
+def test_rows_joined_by_key_are_served_where_they_are(spark):
+    rows = spark.range(70).select((F.col("id") % 7).alias("sku"), F.col("id").alias("seq"), F.lit(1).alias("quantity"))
+    caps = spark.range(7).select(F.col("id").alias("sku"), F.lit(3).alias("cap"))
+    served = sequence.serve_in_order(rows.hint("merge").join(caps, "sku"), "sku", "seq", F.col("quantity"), "cap")
+    plan = served._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each side of the join
+    assert {r.seq for r in served.filter("allocated").collect()} == set(range(21))
